@@ -15,6 +15,15 @@ Layout:
 - ``streaming``: incremental ingestion with Structured Streaming.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# The Python functions Spark runs on executors (file decoders, URL
+# resolution) are pickled by value, so executors need not have this package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

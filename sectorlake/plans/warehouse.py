@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,17 +164,17 @@ def append_facts(warehouse: Warehouse, staging: StagingArea, rows: DataFrame) ->
     return warehouse.max_fact_id() - start
 
 
-def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
-            run_id: str | None = None, as_of: dt.datetime | None = None,
-            inclusive: bool = True) -> int:
-    """One warehouse refresh from the current lines; returns facts appended.
+def refresh_from(warehouse: Warehouse, stage: Callable[[StagingArea], Staged],
+                 drop_staging: bool = True, run_id: str | None = None) -> int:
+    """One warehouse refresh from staged rows; returns the facts appended.
 
-    Stages the three extracts, validates keys, inserts new dimension rows,
-    appends new facts and drops the staging tables.
+    ``stage`` writes the three staging tables into the run's staging area.
+    Keys are validated, new dimension rows inserted, new facts appended with
+    continuing ids, and the staging tables dropped.
     """
     staging = StagingArea(warehouse, run_id)
     try:
-        staged = staging.stage(lines, as_of, inclusive)
+        staged = stage(staging)
         load_dimensions(warehouse, staged)
         added = append_facts(warehouse, staging,
                              M.fact_rows(staged.activity, staged.header, staged.tax))
@@ -181,3 +182,11 @@ def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
         if drop_staging:
             staging.drop()
     return added
+
+
+def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
+            run_id: str | None = None, as_of: dt.datetime | None = None,
+            inclusive: bool = True) -> int:
+    """One warehouse refresh from the lines current as of ``as_of`` (default: all)."""
+    return refresh_from(warehouse, lambda staging: staging.stage(lines, as_of, inclusive),
+                        drop_staging, run_id)
