@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlake.jobs.star_sql import with_star
+from sectorlake.operators import nowcast as NC
 from sectorlake.plans import reports as R
 from sectorlake.plans.star import StarView
 
@@ -291,3 +292,8 @@ flag AS (SELECT h.reg_code, h.report_year,
          WHERE a.main_activity = 'jah' GROUP BY 1, 2)
 SELECT p.reg_code, p.report_year, p.activities, p.revenue, p.tax_turnover, f.main_code
 FROM prof p LEFT JOIN flag f ON f.reg_code = p.reg_code AND f.report_year = p.report_year""")
+
+
+def revenue_nowcast(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    """Nowcast of each company's revenue for a year, trained on earlier years."""
+    return NC.revenue_nowcast(StarView.from_tables(spark, tables_dir).facts, year)
