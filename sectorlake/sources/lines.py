@@ -50,9 +50,9 @@ def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
 
     Plan: the per-file maximum is a partial aggregate with one row per file, so
     AQE turns the semi join into a broadcast of a few hundred rows and the line
-    scan is never shuffled for it.  Copies are removed by a hash aggregate on
-    the line key, which spreads even a file holding a third of all lines over
-    every partition.
+    scan is never shuffled for it.  Copies are removed by an aggregate on the
+    line key (file, delivery, line number), which spreads even a file holding
+    a third of all lines over every partition.
     """
     seen = _as_of_filter(lines, as_of, inclusive)
     latest = seen.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))

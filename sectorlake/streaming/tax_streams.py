@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorlake.functions import values as V
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
 from sectorlake.operators.snapshots import facts_at_snapshots
@@ -31,14 +32,18 @@ from sectorlake.sources import landing as L
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Files ``<folder>/<name>*.parquet`` as a stream, oldest files first."""
+                 max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Files ``<folder>/<name>*.parquet`` as a stream, oldest files first.
+
+    ``max_files_per_trigger=None`` takes everything landed so far in each
+    trigger.
+    """
     pattern = f"{folder.rstrip('/')}/{name}*.parquet"
     schema = spark.read.parquet(pattern).schema
-    return (spark.readStream.schema(schema)
-            .option("basePath", folder)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(pattern))
+    reader = spark.readStream.schema(schema).option("basePath", folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(pattern)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -75,12 +80,17 @@ class TaxStagingStream:
         newer = (latest.join(stored, F.col("source_file") == F.col("s_file"), "left")
                        .filter(F.col("s_at").isNull() | (F.col("loaded_at") > F.col("s_at")))
                        .select("source_file", "loaded_at"))
+        # The deliveries table is rewritten below, so cut the lineage of this
+        # small control table (one row per file in the batch) before that.
+        newer = newer.checkpoint(eager=True)
         lines = (batch.join(newer, ["source_file", "loaded_at"], "left_semi")
                       .dropDuplicates(["source_file", "loaded_at", "line_no"]))
         staged = ST.stage_tax(lines, keep_source=True).drop("line_no")
         _overwrite_partitions(staged, self.staged_path, ["tax_year", "tax_quarter", "source_file"])
         _overwrite_partitions(newer, self.deliveries_path, ["source_file"])
-        touched = staged.select("tax_year", "tax_quarter").distinct()
+        touched = newer.select(V.parse_int(V.tax_file_year("source_file"), F.col("source_file"),
+                                           "tax year").alias("tax_year"),
+                               V.quarter_label("source_file").alias("tax_quarter")).distinct()
         rows = self.spark.read.parquet(self.staged_path).join(
             touched, ["tax_year", "tax_quarter"], "left_semi")
         totals = (rows.groupBy("tax_year", "tax_quarter")
@@ -138,6 +148,9 @@ class LandedTaxFileStream:
                  .filter(F.col("k_at").isNull()
                          | (F.struct("fetched_at", "file_id") > F.struct("k_at", "k_id")))
                  .select("file_name", "fetched_at", "file_id"))
+        # The state table is rewritten below; cut the lineage of this small
+        # control table (one row per file name in the batch) first.
+        newer = newer.checkpoint(eager=True)
         chosen = fetches.join(newer.select("file_id"), "file_id", "left_semi")
         ok = (F.col("http_status") == 200) & F.col("content").isNotNull()
         decoded = L.decode_tax_files(chosen.filter(ok).select("file_id", "file_name", "content"))
@@ -198,11 +211,19 @@ class FactAppendStream:
         self.lines_path = f"{self.root}/lines"
         self.facts_path = f"{self.root}/facts"
 
-    def source(self, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-        """The three line tables of ``folder`` as one stream of generic lines."""
+    def source(self, folder: str) -> DataFrame:
+        """The three line tables of ``folder`` as one stream of generic lines.
+
+        A boundary may only be evaluated once every line landed at or before
+        it has arrived; later lines do no harm (they are not visible at the
+        boundary).  Files land in time order, so each trigger takes all files
+        landed so far from all three tables rather than a fixed number per
+        table, which could leave an earlier delivery of one table behind a
+        later one of another.
+        """
         parts = []
         for table, fields in self.FIELDS.items():
-            stream = stream_table(self.spark, folder, table, max_files_per_trigger)
+            stream = stream_table(self.spark, folder, table, None)
             values = [F.col(c).alias(f"f{i}") for i, c in enumerate(fields)]
             values += [F.lit(None).cast("string").alias(f"f{i}")
                        for i in range(len(fields), self.WIDTH)]
