@@ -65,9 +65,9 @@ def stage_landed(staging: StagingArea, landed: DataFrame) -> Staged:
     and the reject lists are derived from them.  Rejected tax files and
     unreadable archives are written beside the staging tables.
     """
-    act_raw = staging.write("activity_decoded", L.activity_rows_from_archives(landed))
-    hdr_raw = staging.write("header_decoded", L.header_rows_from_archives(landed))
-    tax_raw = staging.write("tax_decoded", L.tax_csv_rows(landed))
+    act_raw = staging.write("activity_decoded", L.spread(L.activity_rows_from_archives(landed)))
+    hdr_raw = staging.write("header_decoded", L.spread(L.header_rows_from_archives(landed)))
+    tax_raw = staging.write("tax_decoded", L.spread(L.tax_csv_rows(landed)))
     warehouse = staging.warehouse
     L.rejected_tax_files(tax_raw).write.parquet(
         warehouse.path(f"rejected_tax_files/run_id={staging.run_id}"))
@@ -92,14 +92,15 @@ def register_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_report_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage report headers from the first member of every landed yldandmed archive."""
     staging = StagingArea(Warehouse(spark, new_run_dir(spark, "warehouse")))
-    raw = staging.write("header_decoded", L.header_rows_from_archives(_landed(spark, tables_dir)))
+    raw = staging.write("header_decoded",
+                        L.spread(L.header_rows_from_archives(_landed(spark, tables_dir))))
     return staging.write("report_header", L.typed_header(raw))
 
 
 def tax_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage typed quarterly turnover from every accepted landed tax CSV."""
     staging = StagingArea(Warehouse(spark, new_run_dir(spark, "warehouse")))
-    raw = staging.write("tax_decoded", L.tax_csv_rows(_landed(spark, tables_dir)))
+    raw = staging.write("tax_decoded", L.spread(L.tax_csv_rows(_landed(spark, tables_dir))))
     L.rejected_tax_files(raw).write.parquet(
         staging.warehouse.path(f"rejected_tax_files/run_id={staging.run_id}"))
     return staging.write("tax_turnover", L.typed_tax(raw))
