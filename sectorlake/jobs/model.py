@@ -176,12 +176,11 @@ HAVING report_id IS NULL
 
 def fact_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The de-duplicated fact table with ids, written partitioned by report_year."""
-    lines = LineTables.read(spark, tables_dir)
+    star = StarView.from_tables(spark, tables_dir)
     warehouse = _fresh_warehouse(spark)
     staging = StagingArea(warehouse)
     try:
-        staged = staging.stage(lines)
-        append_facts(warehouse, staging, M.fact_rows(staged.activity, staged.header, staged.tax))
+        append_facts(warehouse, staging, star.fact_rows)
     finally:
         staging.drop()
     return warehouse.read("fact_turnover")
@@ -235,10 +234,28 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names and types of the six warehouse tables, after a refresh."""
+    """Column names and types of the six warehouse tables, as stored.
+
+    The staging tables are written from the current lines and the dimension
+    and fact tables created if absent, then every table's stored schema is
+    listed; no key validation is involved, so the description is available
+    even when a load would be refused.
+    """
     warehouse = _fresh_warehouse(spark)
-    refresh(warehouse, LineTables.read(spark, tables_dir), drop_staging=False)
-    return warehouse.describe()
+    staging = StagingArea(warehouse)
+    staged = staging.stage(LineTables.read(spark, tables_dir))
+    for name in ("dim_company", "dim_activity", "fact_turnover"):
+        warehouse.create_if_absent(name)
+    stored = {"activity_revenue": staged.activity, "report_header": staged.header,
+              "tax_turnover": staged.tax}
+    rows = [(table, position, field.name, field.dataType.simpleString())
+            for table in S.WAREHOUSE_TABLES
+            for position, field in enumerate(
+                (stored[table] if table in stored else warehouse.read(table)).schema.fields,
+                start=1)]
+    staging.drop()
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string")
 
 
 TABLE_DESCRIBE_SQL = "\nUNION ALL\n".join(

@@ -89,17 +89,16 @@ SELECT * FROM (
 WHERE rank <= 10""")
 
 
-def _default_company(star: StarView, years: Iterable[int]) -> str:
-    """Smallest company code with facts in ``years`` and a dimension row.
+def _default_company(star: StarView, years: Iterable[int]):
+    """Smallest company code with facts in ``years``, a known tax total and a dimension row.
 
     Used only when no company is given, so a scheduled run still reports on a
-    real company; one small aggregate reaches the driver.
+    real company.  It is a scalar subquery, planned with the report itself.
     """
-    row = (star.facts.filter(F.col("report_year").isin(list(years))
-                             & F.col("tax_turnover").isNotNull())
-           .join(star.dim_company.select("reg_code"), "reg_code")
-           .agg(F.min("reg_code")).first())
-    return row[0]
+    return (star.facts.filter(F.col("report_year").isin(list(years))
+                              & F.col("tax_turnover").isNotNull())
+            .join(star.dim_company.select("reg_code"), "reg_code")
+            .agg(F.min("reg_code")).scalar())
 
 
 def conversion_coefficient(spark: SparkSession, tables_dir: str, reg_code: str | None = None,

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -90,7 +90,7 @@ def _company_years(facts: DataFrame) -> DataFrame:
                       F.max("tax_turnover").alias("tax")))
 
 
-def conversion_coefficient(facts: DataFrame, dim_company: DataFrame, reg_code: str,
+def conversion_coefficient(facts: DataFrame, dim_company: DataFrame, reg_code: str | Column,
                            years: Iterable[int] = DEFAULT_COEFFICIENT_YEARS,
                            once_per_year: bool = False) -> DataFrame:
     """Tax-declared turnover over reported revenue for one company across years.
@@ -99,8 +99,8 @@ def conversion_coefficient(facts: DataFrame, dim_company: DataFrame, reg_code: s
     per activity row, as it stands on each; ``once_per_year=True`` first
     reduces to one (revenue, tax) pair per year.
     """
-    rows = facts.filter((F.col("reg_code") == F.lit(reg_code))
-                        & F.col("report_year").isin(list(years)))
+    code = reg_code if isinstance(reg_code, Column) else F.lit(reg_code)
+    rows = facts.filter((F.col("reg_code") == code) & F.col("report_year").isin(list(years)))
     if once_per_year:
         rows = _company_years(rows).withColumnRenamed("tax", "tax_turnover")
     named = rows.join(dim_company.select("reg_code", "company_name"), "reg_code")

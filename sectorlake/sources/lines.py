@@ -56,7 +56,12 @@ def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
     """
     seen = _as_of_filter(lines, as_of, inclusive)
     latest = seen.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    # Copies are rare, so a map-side partial de-duplication (a sort of every
+    # line in the scan task) would not shrink the shuffle; hash-partitioning
+    # by (file, line number) first leaves one exchange and de-duplicates after
+    # it, since that partitioning already clusters the full line key.
     return (seen.join(latest, DELIVERY_KEY, "left_semi")
+                .repartition("source_file", "line_no")
                 .dropDuplicates(LINE_KEY))
 
 
