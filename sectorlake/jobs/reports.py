@@ -296,3 +296,40 @@ FROM prof p LEFT JOIN flag f ON f.reg_code = p.reg_code AND f.report_year = p.re
 def revenue_nowcast(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     """Nowcast of each company's revenue for a year, trained on earlier years."""
     return NC.revenue_nowcast(StarView.from_tables(spark, tables_dir).facts, year)
+
+
+def sector_share_of_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each NACE class's share of all reported revenue per year, with its rank."""
+    return R.sector_share_of_economy(StarView.from_tables(spark, tables_dir).facts)
+
+
+SECTOR_SHARE_OF_ECONOMY_SQL = with_star("""
+, per_class AS (SELECT substring(activity_code, 1, 4) AS nace_code, report_year,
+                       SUM(revenue) AS revenue FROM facts GROUP BY 1, 2)
+SELECT nace_code, report_year, revenue,
+       CAST(revenue AS DOUBLE)
+         / NULLIF(CAST(SUM(revenue) OVER (PARTITION BY report_year) AS DOUBLE), 0) AS share,
+       CAST(row_number() OVER (PARTITION BY report_year
+                               ORDER BY revenue DESC NULLS LAST, nace_code NULLS LAST)
+            AS INTEGER) AS rank
+FROM per_class""")
+
+
+def coefficient_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of each company's yearly conversion coefficient, 2019 to 2023."""
+    star = StarView.from_tables(spark, tables_dir)
+    return R.coefficient_stability(star.facts, star.dim_company)
+
+
+COEFFICIENT_STABILITY_SQL = with_star("""
+, yearly AS (
+  SELECT y.reg_code, c.company_name,
+         CAST(y.tax AS DOUBLE) / NULLIF(CAST(y.revenue AS DOUBLE), 0) AS coefficient
+  FROM (SELECT reg_code, report_year, SUM(revenue) AS revenue, MAX(tax_turnover) AS tax
+        FROM facts WHERE report_year IN (2019, 2020, 2021, 2022, 2023)
+        GROUP BY reg_code, report_year) y
+  JOIN dim_company c ON c.reg_code = y.reg_code)
+SELECT reg_code, company_name, COUNT(*) AS years, min(coefficient) AS min_coefficient,
+       max(coefficient) AS max_coefficient, avg(coefficient) AS mean_coefficient,
+       max(coefficient) - min(coefficient) AS spread
+FROM yearly WHERE coefficient IS NOT NULL GROUP BY reg_code, company_name""")

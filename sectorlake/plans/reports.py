@@ -225,3 +225,38 @@ def company_year_profile(facts: DataFrame, activity: DataFrame,
     return (profile.join(flagged, ["reg_code", "report_year"], "left")
                    .select("reg_code", "report_year", "activities", "revenue",
                            "tax_turnover", "main_code"))
+
+
+def sector_share_of_economy(facts: DataFrame) -> DataFrame:
+    """Each NACE class's revenue, share of the year's total revenue, and rank in the year.
+
+    The window runs over the per-class totals (classes times years rows), not
+    over the facts.
+    """
+    per_class = (facts.withColumn("nace_code", V.nace_code("activity_code"))
+                      .groupBy("nace_code", "report_year")
+                      .agg(F.sum("revenue").alias("revenue")))
+    year = Window.partitionBy("report_year")
+    ranked = year.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("nace_code"))
+    return per_class.select(
+        "nace_code", "report_year", "revenue",
+        V.ratio("revenue", F.sum("revenue").over(year)).alias("share"),
+        F.row_number().over(ranked).cast("int").alias("rank"))
+
+
+def coefficient_stability(facts: DataFrame, dim_company: DataFrame,
+                          years: Iterable[int] = DEFAULT_TREND_YEARS) -> DataFrame:
+    """Spread of each company's yearly conversion coefficient over ``years``.
+
+    A precalculated coefficient is only a fair revenue estimator for companies
+    whose yearly coefficient is stable; years with no coefficient are skipped.
+    """
+    yearly = conversion_coefficient_per_year(
+        facts.filter(F.col("report_year").isin(list(years))), dim_company)
+    known = yearly.filter(F.col("coefficient").isNotNull())
+    return (known.groupBy("reg_code", "company_name")
+                 .agg(F.count(F.lit(1)).alias("years"),
+                      F.min("coefficient").alias("min_coefficient"),
+                      F.max("coefficient").alias("max_coefficient"),
+                      F.avg("coefficient").alias("mean_coefficient"))
+                 .withColumn("spread", F.col("max_coefficient") - F.col("min_coefficient")))
