@@ -61,21 +61,20 @@ def unreadable_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_landed(staging: StagingArea, landed: DataFrame) -> Staged:
     """Decode and type the register archives and tax CSVs into the staging tables.
 
-    Decoded rows (and the per-file reject markers) are written once; typing
-    and the reject lists are derived from them.  Rejected tax files and
+    Every usable body is read and decoded once, for all its roles; the decoded
+    rows (and per-file reject markers) are written once and typing and the
+    reject lists are derived from them.  Rejected tax files and
     unreadable archives are written beside the staging tables.
     """
-    act_raw = staging.write("activity_decoded", L.spread(L.activity_rows_from_archives(landed)))
-    hdr_raw = staging.write("header_decoded", L.spread(L.header_rows_from_archives(landed)))
-    tax_raw = staging.write("tax_decoded", L.spread(L.tax_csv_rows(landed)))
+    decoded = staging.write("decoded", L.spread(L.decode_landed(landed)))
     warehouse = staging.warehouse
-    L.rejected_tax_files(tax_raw).write.parquet(
+    L.rejected_tax_files(decoded).write.parquet(
         warehouse.path(f"rejected_tax_files/run_id={staging.run_id}"))
-    L.rejected_archives(act_raw).unionByName(L.rejected_archives(hdr_raw)).write.parquet(
+    L.rejected_archives(decoded).write.parquet(
         warehouse.path(f"rejected_archives/run_id={staging.run_id}"))
-    return Staged(activity=staging.write("activity_revenue", L.typed_activity(act_raw)),
-                  header=staging.write("report_header", L.typed_header(hdr_raw)),
-                  tax=staging.write("tax_turnover", L.typed_tax(tax_raw)))
+    return Staged(activity=staging.write("activity_revenue", L.typed_activity(decoded)),
+                  header=staging.write("report_header", L.typed_header(decoded)),
+                  tax=staging.write("tax_turnover", L.typed_tax(decoded)))
 
 
 def _ingest(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, Staged]:

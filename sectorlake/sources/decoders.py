@@ -138,9 +138,16 @@ def html_events(html: str) -> list[tuple]:
     return parser.events
 
 
-def links_after_heading(html: str, heading: str) -> list[str]:
-    """Links in the first div that starts after the first h2 whose text equals ``heading``."""
-    events = html_events(html)
+def _events(page: str | list[tuple]) -> list[tuple]:
+    return html_events(page) if isinstance(page, str) else page
+
+
+def links_after_heading(page: str | list[tuple], heading: str) -> list[str]:
+    """Links in the first div that starts after the first h2 whose text equals ``heading``.
+
+    ``page`` is the HTML text or its parsed events (``html_events``).
+    """
+    events = _events(page)
     h2_start, text = None, []
     for i, (kind, tag, _) in enumerate(events):
         if kind == "start" and tag == "h2" and h2_start is None:
@@ -157,9 +164,10 @@ def links_after_heading(html: str, heading: str) -> list[str]:
     return []
 
 
-def links_in_container(html: str, tag: str = "div", element_id: str | None = None) -> list[str]:
+def links_in_container(page: str | list[tuple], tag: str = "div",
+                       element_id: str | None = None) -> list[str]:
     """Links inside the first ``tag`` element with id ``element_id`` (any, if None)."""
-    events = html_events(html)
+    events = _events(page)
     for i, (kind, name, attrs) in enumerate(events):
         if kind == "start" and name == tag:
             ids = [v for k, v in attrs if k == "id"]

@@ -26,7 +26,7 @@ from sectorlake.sources import decoders as D
 REGISTER_HEADING = "Majandusaasta aruande andmed"
 TAX_CONTAINER_ID = "tasutud-maksud-failid"
 
-LINK_SCHEMA = "page_id bigint, position int, href string"
+INDEX_LINK_SCHEMA = "page_id bigint, kind string, position int, href string"
 
 
 def fetched_pages(pages: DataFrame) -> DataFrame:
@@ -34,25 +34,40 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def _extract(pages: DataFrame, find) -> DataFrame:
+def index_links(pages: DataFrame, heading: str = REGISTER_HEADING,
+                container_id: str = TAX_CONTAINER_ID) -> DataFrame:
+    """Register and tax file links of every fetched page, each page parsed once.
+
+    kind 'register': links in the first div after the exact heading; kind
+    'tax': links in the div with the tax container id.  position is the
+    0-based document order within the page and kind.
+    """
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(page_id, position, href)
-                   for page_id, html in zip(batch["page_id"], batch["html"])
-                   for position, href in enumerate(find(html))]
-            yield pd.DataFrame(out, columns=["page_id", "position", "href"])
+            out = []
+            for page_id, html in zip(batch["page_id"], batch["html"]):
+                events = D.html_events(html)
+                for kind, hrefs in (
+                        ("register", D.links_after_heading(events, heading)),
+                        ("tax", D.links_in_container(events, "div", container_id))):
+                    out += [(page_id, kind, position, href)
+                            for position, href in enumerate(hrefs)]
+            yield pd.DataFrame(out, columns=["page_id", "kind", "position", "href"])
 
-    return fetched_pages(pages).select("page_id", "html").mapInPandas(per_batch, LINK_SCHEMA)
+    return (fetched_pages(pages).select("page_id", "html")
+            .mapInPandas(per_batch, INDEX_LINK_SCHEMA))
 
 
 def register_index_links(pages: DataFrame, heading: str = REGISTER_HEADING) -> DataFrame:
     """Links under the annual-report heading of every fetched page, in document order."""
-    return _extract(pages, lambda html: D.links_after_heading(html, heading))
+    return (index_links(pages, heading=heading).filter(F.col("kind") == "register")
+            .select("page_id", "position", "href"))
 
 
 def tax_index_links(pages: DataFrame, container_id: str = TAX_CONTAINER_ID) -> DataFrame:
     """Links inside the tax-file container of every fetched page, in document order."""
-    return _extract(pages, lambda html: D.links_in_container(html, "div", container_id))
+    return (index_links(pages, container_id=container_id).filter(F.col("kind") == "tax")
+            .select("page_id", "position", "href"))
 
 
 @pandas_udf(StringType())
@@ -69,11 +84,9 @@ def manifest_links(pages: DataFrame) -> DataFrame:
     (case-sensitive).  URL resolution runs once per distinct (page_url, href).
     """
     page_info = fetched_pages(pages).select("page_id", "page_url", "fetched_at")
-    register = (register_index_links(pages).filter(F.col("href").endswith(".zip"))
-                .withColumn("kind", F.lit("register")))
-    tax = (tax_index_links(pages).filter(F.col("href").contains(".csv"))
-           .withColumn("kind", F.lit("tax")))
-    links = register.unionByName(tax).join(page_info, "page_id")
+    keep = (((F.col("kind") == "register") & F.col("href").endswith(".zip"))
+            | ((F.col("kind") == "tax") & F.col("href").contains(".csv")))
+    links = index_links(pages).filter(keep).join(page_info, "page_id")
     resolved = (links.select("page_url", "href").distinct()
                      .withColumn("url", resolve_url("page_url", "href")))
     return (links.join(resolved, ["page_url", "href"])

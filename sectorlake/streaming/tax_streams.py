@@ -153,7 +153,8 @@ class LandedTaxFileStream:
         newer = newer.checkpoint(eager=True)
         chosen = fetches.join(newer.select("file_id"), "file_id", "left_semi")
         ok = (F.col("http_status") == 200) & F.col("content").isNotNull()
-        decoded = L.decode_tax_files(chosen.filter(ok).select("file_id", "file_name", "content"))
+        decoded = L.decode_files(chosen.filter(ok).select(
+            "file_name", F.array(F.lit("tax")).alias("roles"), "content"))
         # One chosen fetch per name in a batch, so the name identifies the fetch.
         ids = chosen.select("file_name", "file_id")
         data = L.typed_tax(decoded.join(ids, "file_name"), keep=["file_name", "file_id"])
