@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, tables_dir)``, writes into a fresh folder under the
 shared folder (warehouse, stream state and checkpoints) and returns the final
-table read back.
+table read back.  The ``*_SQL`` constants state the results in DuckDB SQL by
+brute force: staging and facts evaluated at every refresh time.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorlake.jobs.star_sql import (DELIVERY_TIMES_CTE, QUARTERLY_RUNS_CTE, facts_per_run_sql,
+                                      with_star)
 from sectorlake.operators.snapshots import facts_at_snapshots
 from sectorlake.plans.replay import (replay_company_dimension, replay_fact_refreshes,
                                      schedule_for)
@@ -77,3 +80,46 @@ def fact_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = FactAppendStream(spark, new_run_dir(spark, "fact-stream"))
     job.run(tables_dir)
     return job.facts()
+
+
+WAREHOUSE_REFRESH_REPLAY_SQL = "WITH " + facts_per_run_sql(QUARTERLY_RUNS_CTE) + """
+SELECT DISTINCT report_id, activity_code, revenue, reg_code, report_year, period_end,
+       tax_turnover FROM facts_r"""
+
+DIM_COMPANY_REPLAY_SQL = "WITH " + facts_per_run_sql(QUARTERLY_RUNS_CTE) + """,
+first_run AS (SELECT reg_code, min(run) AS run FROM tax_turnover_r GROUP BY reg_code)
+SELECT DISTINCT ON (t.reg_code) t.reg_code, t.company_name, t.county
+FROM tax_turnover_r t JOIN first_run f ON f.reg_code = t.reg_code AND f.run = t.run
+ORDER BY t.reg_code, t.tax_year, t.tax_quarter NULLS LAST, t.company_name NULLS LAST,
+         t.county NULLS LAST"""
+
+FACT_CONFLICTING_VERSIONS_SQL = "WITH " + facts_per_run_sql(QUARTERLY_RUNS_CTE) + """,
+stored AS (SELECT DISTINCT report_id, activity_code, revenue, reg_code, report_year, period_end,
+                  tax_turnover FROM facts_r)
+SELECT report_id, activity_code, COUNT(*) AS versions, COUNT(DISTINCT revenue) AS revenues,
+       COUNT(DISTINCT tax_turnover) AS tax_totals
+FROM stored GROUP BY report_id, activity_code HAVING COUNT(*) > 1"""
+
+FACT_STREAM_APPEND_SQL = "WITH " + facts_per_run_sql(DELIVERY_TIMES_CTE) + """
+SELECT DISTINCT report_id, activity_code, revenue, reg_code, report_year, period_end,
+       tax_turnover FROM facts_r"""
+
+TAX_STREAM_STAGING_UPSERT_SQL = with_star("""
+SELECT source_file, registrikood AS reg_code, nimi AS company_name,
+       CAST(replace(replace(replace(kaive, ' ', ''), chr(160), ''), ',', '.') AS DECIMAL(18,2))
+         AS turnover,
+       maakond AS county, CAST(split_part(source_file, '_', 3) AS INTEGER) AS tax_year,
+       regexp_replace(split_part(source_file, '_', 4), '\\.csv$', '') AS tax_quarter
+FROM tax_cur""")
+
+TAX_STREAM_QUARTER_TOTALS_SQL = with_star("""
+, staged AS (
+  SELECT source_file, registrikood AS reg_code,
+         CAST(replace(replace(replace(kaive, ' ', ''), chr(160), ''), ',', '.') AS DECIMAL(18,2))
+           AS turnover,
+         CAST(split_part(source_file, '_', 3) AS INTEGER) AS tax_year,
+         regexp_replace(split_part(source_file, '_', 4), '\\.csv$', '') AS tax_quarter
+  FROM tax_cur)
+SELECT tax_year, tax_quarter, SUM(turnover) AS turnover, COUNT(DISTINCT reg_code) AS companies,
+       COUNT(DISTINCT source_file) AS files
+FROM staged GROUP BY tax_year, tax_quarter""")

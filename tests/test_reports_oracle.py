@@ -1,10 +1,11 @@
-"""Each report job against its DuckDB statement, on the small input."""
+"""Each job with a DuckDB statement against it, on the small input."""
 
 from __future__ import annotations
 
 import pytest
 
 from sectorlake.jobs import audits as audit_jobs
+from sectorlake.jobs import incremental as incremental_jobs
 from sectorlake.jobs import model as model_jobs
 from sectorlake.jobs import reports as report_jobs
 from tests.oracle import assert_same_rows
@@ -19,7 +20,7 @@ def _pairs(module):
             yield name, getattr(module, name), sql
 
 
-CASES = [case for module in (report_jobs, model_jobs, audit_jobs) for case in _pairs(module)]
+CASES = [case for module in (report_jobs, model_jobs, audit_jobs, incremental_jobs) for case in _pairs(module)]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
