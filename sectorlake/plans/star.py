@@ -64,3 +64,28 @@ class StarView:
     @cached_property
     def annual_tax(self) -> DataFrame:
         return M.annual_tax_turnover(self.tax)
+
+
+class StoredStar:
+    """The stored star schema of a warehouse, for reports after a refresh.
+
+    At scale this is how reports should run: the refresh builds the facts
+    once, and reports read the stored tables (facts partitioned by
+    report_year, so year filters prune partitions) instead of re-deriving
+    facts from the line tables.
+    """
+
+    def __init__(self, warehouse):
+        self.warehouse = warehouse
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.warehouse.read("fact_turnover").drop("id")
+
+    @property
+    def dim_company(self) -> DataFrame:
+        return self.warehouse.read("dim_company")
+
+    @property
+    def dim_activity(self) -> DataFrame:
+        return self.warehouse.read("dim_activity")
