@@ -25,7 +25,8 @@ from sectorlake import schemas as S
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
 from sectorlake.session import delete_path, path_exists
-from sectorlake.sources.lines import LineTables
+from sectorlake.functions import values as V
+from sectorlake.sources.lines import LineTables, current_deliveries
 
 PARTITION_COLUMNS = {"fact_turnover": ["report_year"]}
 
@@ -184,9 +185,97 @@ def refresh_from(warehouse: Warehouse, stage: Callable[[StagingArea], Staged],
     return added
 
 
+class ConsumedDeliveries:
+    """The deliveries each completed refresh consumed, kept beside the warehouse.
+
+    One partition per completed refresh (``refresh_no``), written once and
+    never rewritten; the latest partition tells the next refresh which
+    deliveries are new since then.  A refresh that stops before recording
+    leaves the previous record in place, so its rerun sees the same changes.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.path = f"{warehouse.root}/_consumed"
+
+    def latest(self) -> tuple[DataFrame | None, int]:
+        if not path_exists(self.spark, self.path):
+            return None, 0
+        recorded = self.spark.read.parquet(self.path)
+        number = recorded.agg(F.max("refresh_no")).first()[0] or 0
+        return recorded.filter(F.col("refresh_no") == number).drop("refresh_no"), number
+
+    def record(self, deliveries: DataFrame, number: int) -> None:
+        deliveries.write.mode("ignore").parquet(f"{self.path}/refresh_no={number}")
+
+
+def changed_keys(lines: LineTables, current: DataFrame,
+                 previous: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reports and company-years whose facts may differ from the previous refresh's.
+
+    Reports with lines in activity or header deliveries that are new since
+    then; company-years with lines in tax deliveries that are new or that
+    were replaced (a company dropped from a re-published file changes its
+    total too).  Deliveries are one row per file, so AQE broadcasts them
+    into the line scans.
+    """
+    key = ["table_name", "source_file", "loaded_at"]
+    new = current.join(previous, key, "left_anti")
+    replaced = previous.join(current, key, "left_anti")
+
+    def lines_of(table: DataFrame, name: str, deliveries: DataFrame) -> DataFrame:
+        chosen = deliveries.filter(F.col("table_name") == name).select("source_file", "loaded_at")
+        return table.join(chosen, ["source_file", "loaded_at"], "left_semi")
+
+    reports = (lines_of(lines.activity, "activity_lines", new).select("report_id")
+               .unionByName(lines_of(lines.report, "report_lines", new).select("report_id"))
+               .distinct())
+    company_years = (lines_of(lines.tax, "tax_lines", new.unionByName(replaced))
+                     .select(F.col("registrikood").alias("reg_code"),
+                             V.try_int(V.tax_file_year("source_file")).alias("tax_year"))
+                     .distinct())
+    return reports, company_years
+
+
+def restrict_to_keys(rows: DataFrame, reports: DataFrame, company_years: DataFrame) -> DataFrame:
+    """Fact rows of the given reports or company-years (duplicates removed later)."""
+    by_report = rows.join(reports, "report_id", "left_semi")
+    cy = company_years.select(F.col("reg_code").alias("_c_reg"), F.col("tax_year").alias("_c_year"))
+    by_company = rows.join(cy, (F.col("reg_code") == F.col("_c_reg"))
+                           & (F.col("report_year") == F.col("_c_year")), "left_semi")
+    return by_report.unionByName(by_company)
+
+
 def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
             run_id: str | None = None, as_of: dt.datetime | None = None,
-            inclusive: bool = True) -> int:
-    """One warehouse refresh from the lines current as of ``as_of`` (default: all)."""
-    return refresh_from(warehouse, lambda staging: staging.stage(lines, as_of, inclusive),
-                        drop_staging, run_id)
+            inclusive: bool = True, incremental: bool = True,
+            load_dims: bool = True) -> int:
+    """One warehouse refresh from the lines current as of ``as_of`` (default: all).
+
+    Stages the three extracts, validates keys and inserts new dimension rows
+    (unless ``load_dims`` is false), appends new facts and drops staging.
+    With ``incremental`` (the default), facts are rebuilt only for reports
+    and company-years touched by deliveries that arrived since the last
+    completed refresh: every other fact was built by that refresh and is
+    stored already, so the result is the same as a full rebuild, and the
+    rebuilt rows are few enough for AQE to broadcast them against the stored
+    facts instead of reshuffling the whole fact table.  Returns the number of
+    facts appended.
+    """
+    staging = StagingArea(warehouse, run_id)
+    consumed = ConsumedDeliveries(warehouse)
+    try:
+        staged = staging.stage(lines, as_of, inclusive)
+        if load_dims:
+            load_dimensions(warehouse, staged)
+        rows = M.fact_rows(staged.activity, staged.header, staged.tax)
+        current = current_deliveries(lines, as_of, inclusive)
+        previous, number = consumed.latest()
+        if incremental and previous is not None and warehouse.exists("fact_turnover"):
+            rows = restrict_to_keys(rows, *changed_keys(lines, current, previous))
+        added = append_facts(warehouse, staging, rows)
+        consumed.record(current, number + 1)
+    finally:
+        if drop_staging:
+            staging.drop()
+    return added

@@ -92,6 +92,18 @@ def delivery_audit(activity_lines: DataFrame, report_lines: DataFrame,
             .unionByName(deliveries(tax_lines, "tax_lines")))
 
 
+def current_deliveries(lines: "LineTables", as_of: dt.datetime | None = None,
+                       inclusive: bool = True) -> DataFrame:
+    """(table_name, source_file, loaded_at) of each file's latest delivery as of ``as_of``."""
+    parts = []
+    for name, table in (("activity_lines", lines.activity), ("report_lines", lines.report),
+                        ("tax_lines", lines.tax)):
+        parts.append(_as_of_filter(table, as_of, inclusive)
+                     .groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+                     .select(F.lit(name).alias("table_name"), "source_file", "loaded_at"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 class LineTables:
     """The three line tables of an input folder."""
 

@@ -6,13 +6,15 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorlake.jobs import model as jobs
 from sectorlake.operators import model as M
 from sectorlake.plans.star import StarView
-from sectorlake.plans.warehouse import StagingArea, Warehouse, load_dimensions, refresh
+from sectorlake.plans.warehouse import (StagingArea, Warehouse, changed_keys, load_dimensions,
+                                        refresh)
 from sectorlake.schemas import FACT_COLUMNS
-from sectorlake.sources.lines import LineTables
+from sectorlake.sources.lines import LineTables, current_deliveries
 
 
 def _warehouse(spark) -> Warehouse:
@@ -97,3 +99,22 @@ def test_fact_table_is_partitioned_by_report_year(spark, small_dir):
     plan = warehouse.read("fact_turnover").filter("report_year = 2023")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(report_year" in plan
+
+
+def test_incremental_refresh_rebuilds_only_changed_keys(spark, small_dir):
+    lines = LineTables.read(spark, small_dir)
+    cutoff = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    current = current_deliveries(lines)
+    reports, company_years = changed_keys(lines, current, current)
+    assert reports.count() == 0 and company_years.count() == 0
+    earlier = current_deliveries(lines, cutoff, inclusive=False)
+    reports, company_years = changed_keys(lines, current, earlier)
+    landed_later = (lines.activity.filter(F.col("loaded_at") >= F.lit(cutoff))
+                    .select("report_id").distinct())
+    assert reports.count() > 0
+    assert landed_later.join(reports, "report_id", "left_anti").count() == 0
+    incremental, full = _warehouse(spark), _warehouse(spark)
+    for warehouse, flag in ((incremental, True), (full, False)):
+        refresh(warehouse, lines, as_of=cutoff, inclusive=False, incremental=flag)
+        refresh(warehouse, lines, incremental=flag)
+    assert _tables(incremental) == _tables(full)
