@@ -246,16 +246,11 @@ def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = staging.stage(LineTables.read(spark, tables_dir))
     for name in ("dim_company", "dim_activity", "fact_turnover"):
         warehouse.create_if_absent(name)
-    stored = {"activity_revenue": staged.activity, "report_header": staged.header,
-              "tax_turnover": staged.tax}
-    rows = [(table, position, field.name, field.dataType.simpleString())
-            for table in S.WAREHOUSE_TABLES
-            for position, field in enumerate(
-                (stored[table] if table in stored else warehouse.read(table)).schema.fields,
-                start=1)]
+    described = warehouse.describe({"activity_revenue": staged.activity,
+                                    "report_header": staged.header,
+                                    "tax_turnover": staged.tax})
     staging.drop()
-    return spark.createDataFrame(
-        rows, "table_name string, position int, column_name string, data_type string")
+    return described
 
 
 TABLE_DESCRIBE_SQL = "\nUNION ALL\n".join(

@@ -117,6 +117,11 @@ def register_restatements(activity_lines: DataFrame) -> DataFrame:
                             V.parse_amount("jaotatud_myygitulu"), "revenue")
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def late_tax_deliveries(tax_lines: DataFrame, allowed_days: int = 10) -> DataFrame:
     """Days from quarter end to each tax file delivery; late first deliveries flagged."""
     per_delivery = (tax_lines.groupBy("source_file", "loaded_at")
@@ -128,7 +133,7 @@ def late_tax_deliveries(tax_lines: DataFrame, allowed_days: int = 10) -> DataFra
             .withColumn("delivery_no", F.row_number().over(w).cast("int"))
             .withColumn("quarter_end", q_end)
             .withColumn("days_after",
-                        F.datediff(F.to_date("loaded_at"), F.col("quarter_end")).cast("int"))
+                        F.datediff(utc_date("loaded_at"), F.col("quarter_end")).cast("int"))
             .withColumn("late", (F.col("delivery_no") == 1)
                         & (F.col("days_after") > F.lit(allowed_days)))
             .select("source_file", "loaded_at", "quarter_end", "delivery_no", "days_after",

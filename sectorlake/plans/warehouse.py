@@ -69,15 +69,18 @@ class Warehouse:
             writer = writer.partitionBy(*PARTITION_COLUMNS[name])
         return writer
 
-    def describe(self) -> DataFrame:
+    def describe(self, tables: dict[str, DataFrame] | None = None) -> DataFrame:
         """Each warehouse column's name and Spark SQL type, in declared order.
 
-        Stored tables report the schema read from storage; tables not yet
-        created report their declared schema.
+        Stored tables report the schema read from storage, tables not yet
+        created their declared schema; ``tables`` supplies tables stored
+        elsewhere (such as a run's staging tables).
         """
+        tables = tables or {}
         rows = [(table, position, field.name, field.dataType.simpleString())
                 for table in S.WAREHOUSE_TABLES
-                for position, field in enumerate(self.read(table).schema.fields, start=1)]
+                for position, field in enumerate(
+                    tables.get(table, self.read(table)).schema.fields, start=1)]
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string")
 

@@ -8,7 +8,6 @@ used lazily.
 
 from __future__ import annotations
 
-import datetime as dt
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -47,8 +46,7 @@ def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch,
             rows = []
             for url, name in zip(batch["url"], batch["file_name"]):
                 status, body, error = fetch(url)
-                rows.append((url, name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                             status, body, error))
+                rows.append((url, name, pd.Timestamp.now(tz="UTC"), status, body, error))
             yield pd.DataFrame(rows, columns=["url", "file_name", "fetched_at", "http_status",
                                               "content", "error"])
 

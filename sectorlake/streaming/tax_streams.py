@@ -26,6 +26,7 @@ from sectorlake.functions import values as V
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
 from sectorlake.operators.snapshots import facts_at_snapshots
+from sectorlake.plans.replay import from_micros
 from sectorlake.schemas import FACT_COLUMNS, FACT_TURNOVER, TAX_TURNOVER
 from sectorlake.session import path_exists
 from sectorlake.sources import landing as L
@@ -246,7 +247,8 @@ class FactAppendStream:
         _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)),
                               self.lines_path, ["table_name", "batch_id"])
         # Boundaries of this batch: one row per delivery, so a small collect.
-        times = [r[0] for r in batch.select("loaded_at").distinct().collect()]
+        times = [from_micros(r[0]) for r in
+                 batch.select(F.unix_micros("loaded_at")).distinct().collect()]
         if not times:
             return
         facts = facts_at_snapshots(self._seen("activity_lines"), self._seen("report_lines"),
