@@ -84,6 +84,13 @@ class Warehouse:
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string")
 
+    def register_views(self) -> list[str]:
+        """Expose the stored tables to SQL as temporary views under their names."""
+        names = [name for name in S.WAREHOUSE_TABLES if self.exists(name)]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
     def max_fact_id(self) -> int:
         """The stored maximum fact id, 0 for an empty table (one scalar to the driver)."""
         value = self.read("fact_turnover").agg(F.max("id")).first()[0]

@@ -35,17 +35,28 @@ def http_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, bytes | Non
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
+class FetchError(RuntimeError):
+    """A manifest URL could not be fetched and ``on_error`` is 'raise'."""
+
+
 def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch,
-                partitions: int | None = None) -> DataFrame:
-    """Fetch each (url, file_name) of ``manifest``; one row per URL, errors recorded.
+                partitions: int | None = None, on_error: str = "record") -> DataFrame:
+    """Fetch each (url, file_name) of ``manifest``; one row per URL.
 
-    The manifest is repartitioned by URL so downloads spread over tasks.
+    ``on_error='record'`` keeps a row with the status and error text for a
+    failed URL; ``'raise'`` fails the job on the first failure.  The manifest
+    is repartitioned by URL so downloads spread over tasks.
     """
+    if on_error not in ("record", "raise"):
+        raise ValueError(f"on_error must be 'record' or 'raise', not {on_error!r}")
+
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for url, name in zip(batch["url"], batch["file_name"]):
                 status, body, error = fetch(url)
+                if on_error == "raise" and (status != 200 or body is None):
+                    raise FetchError(f"{url}: {error or status}")
                 rows.append((url, name, pd.Timestamp.now(tz="UTC"), status, body, error))
             yield pd.DataFrame(rows, columns=["url", "file_name", "fetched_at", "http_status",
                                               "content", "error"])
