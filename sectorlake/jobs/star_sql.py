@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staged rows, facts and dimensions.
+"""DuckDB statements for the staged rows, facts and dimensions, used by the tests.
 
 These common table expressions restate, in plain SQL over the line tables
 ``activity_lines``, ``report_lines`` and ``tax_lines``, what the Spark jobs

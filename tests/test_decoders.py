@@ -30,6 +30,7 @@ def test_columns_bound_by_name_and_extra_column_ignored():
 
 
 def test_invalid_bytes_become_replacement_character():
+    # Made-up line with a Windows-1257 byte (0xF5) in the name.
     body = "Registrikood;Nimi;Kaive;Maakond\n1;".encode("utf-8") + b"\xf5ie" + b";1;V\n"
     assert _rows(body)[0][1][1] == "�ie"
 
@@ -58,6 +59,7 @@ def test_zip_members_and_first_member():
 
 
 def _workbook() -> bytes:
+    """A made-up two-sheet workbook; its sheet files are swapped in the relationships."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -96,6 +98,7 @@ def test_named_sheet_resolved_through_relationships():
     assert D.sheet_cells(b"not a workbook", "Sheet1") is None
 
 
+# A made-up portal page: a near-miss heading, unclosed p and li tags, nested divs.
 PAGE = """<html><body><h2>Other</h2><div><a href="x.zip">x</a></div>
 <h2>Majandusaasta  aruande andmed</h2><div><a href="spaced.zip">s</a></div>
 <h2>Majandusaasta aruande andmed</h2><p>unclosed
