@@ -18,7 +18,7 @@ def _rows(body: bytes, wanted=TAX_HEADER):
 
 def test_bom_quotes_and_literal_na():
     # Made-up company names: one quoted with doubled quotes and a separator.
-    body = ('﻿Registrikood;Nimi;Kaive;Maakond\n'
+    body = ('\ufeffRegistrikood;Nimi;Kaive;Maakond\n'
             '1;"A ""B"" ; C";1,00;Harju\n2;NA;;\n').encode("utf-8")
     assert _rows(body) == [(2, ["1", 'A "B" ; C', "1,00", "Harju"]),
                            (3, ["2", "NA", None, None])]
@@ -32,7 +32,7 @@ def test_columns_bound_by_name_and_extra_column_ignored():
 def test_invalid_bytes_become_replacement_character():
     # Made-up line with a Windows-1257 byte (0xF5) in the name.
     body = "Registrikood;Nimi;Kaive;Maakond\n1;".encode("utf-8") + b"\xf5ie" + b";1;V\n"
-    assert _rows(body)[0][1][1] == "�ie"
+    assert _rows(body)[0][1][1] == "\ufffdie"
 
 
 def test_broken_quoting_is_bad_csv():
