@@ -19,7 +19,7 @@ def _one(spark, expr, value, kind="string"):
 @pytest.mark.parametrize("text,expected", [
     ("1 234,50", Decimal("1234.50")),
     ("-12,5", Decimal("-12.50")),
-    ("1 234", Decimal("1234.00")),
+    ("1\u00a0234", Decimal("1234.00")),
     ("1 000 000", Decimal("1000000.00")),
     ("0", Decimal("0.00")),
     ("123456789.12", Decimal("123456789.12")),
