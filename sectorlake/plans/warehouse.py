@@ -172,7 +172,8 @@ def append_facts(warehouse: Warehouse, staging: StagingArea, rows: DataFrame) ->
     start = warehouse.max_fact_id()
     with_ids = M.with_sequential_ids(fresh, start_after=start)
     warehouse.append("fact_turnover", with_ids)
-    return warehouse.max_fact_id() - start
+    # Counting the small staging table needs only its Parquet footers.
+    return fresh.count()
 
 
 def refresh_from(warehouse: Warehouse, stage: Callable[[StagingArea], Staged],
