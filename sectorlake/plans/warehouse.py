@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sectorlake import schemas as S
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
-from sectorlake.session import delete_path, path_exists
+from sectorlake.session import delete_path, list_files, path_exists, read_text, write_text
 from sectorlake.functions import values as V
 from sectorlake.sources.lines import LineTables, current_deliveries
 
@@ -92,9 +92,29 @@ class Warehouse:
         return names
 
     def max_fact_id(self) -> int:
-        """The stored maximum fact id, 0 for an empty table (one scalar to the driver)."""
-        value = self.read("fact_turnover").agg(F.max("id")).first()[0]
-        return int(value or 0)
+        """The stored maximum fact id, 0 for an empty table (one scalar to the driver).
+
+        Each load leaves a high-water mark; only ids above the latest mark
+        are read, and Parquet statistics skip every row group whose largest
+        id is below it, so the fact table is not scanned.  A mark missing
+        after a stopped load is harmless: the ids above the older mark are
+        still found.
+        """
+        mark = self._id_mark()
+        facts = self.read("fact_turnover")
+        if mark:
+            facts = facts.filter(F.col("id") > F.lit(mark))
+        value = facts.agg(F.max("id")).first()[0]
+        return int(value) if value is not None else mark
+
+    def mark_ids(self, max_id: int) -> None:
+        """Record a high-water mark of the fact ids (a new small file per load)."""
+        write_text(self.spark, f"{self.root}/_id_marks/{uuid.uuid4().hex}", str(max_id))
+
+    def _id_mark(self) -> int:
+        marks = [read_text(self.spark, path) for path in
+                 list_files(self.spark, f"{self.root}/_id_marks")]
+        return max((int(m) for m in marks if m and m.strip().isdigit()), default=0)
 
 
 @dataclass
@@ -173,7 +193,9 @@ def append_facts(warehouse: Warehouse, staging: StagingArea, rows: DataFrame) ->
     with_ids = M.with_sequential_ids(fresh, start_after=start)
     warehouse.append("fact_turnover", with_ids)
     # Counting the small staging table needs only its Parquet footers.
-    return fresh.count()
+    added = fresh.count()
+    warehouse.mark_ids(start + added)
+    return added
 
 
 def refresh_from(warehouse: Warehouse, stage: Callable[[StagingArea], Staged],

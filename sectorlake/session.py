@@ -92,6 +92,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files directly inside ``folder`` (empty when it does not exist)."""
+    fs, hadoop_path = _fs_and_path(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().toString() for status in fs.listStatus(hadoop_path)
+            if status.isFile()]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small marker file, or None when it does not exist."""
     fs, hadoop_path = _fs_and_path(spark, path)

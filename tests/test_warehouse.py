@@ -118,3 +118,21 @@ def test_incremental_refresh_rebuilds_only_changed_keys(spark, small_dir):
         refresh(warehouse, lines, as_of=cutoff, inclusive=False, incremental=flag)
         refresh(warehouse, lines, incremental=flag)
     assert _tables(incremental) == _tables(full)
+
+
+def test_id_mark_skips_the_fact_scan_and_survives_a_missing_mark(spark, small_dir):
+    warehouse = _warehouse(spark)
+    lines = LineTables.read(spark, small_dir)
+    cutoff = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    first = refresh(warehouse, lines, as_of=cutoff, inclusive=False)
+    assert warehouse.max_fact_id() == first
+    plan = (warehouse.read("fact_turnover").filter(F.col("id") > F.lit(first))
+            ._jdf.queryExecution().executedPlan().toString())
+    assert "PushedFilters: [IsNotNull(id), GreaterThan(id," in plan
+    # Facts appended without a mark, as after a load stopped before marking.
+    later = StarView(lines).facts
+    extra = (M.not_yet_stored(later, warehouse.read("fact_turnover"))
+             .withColumn("id", F.lit(first + 1) + F.monotonically_increasing_id()))
+    warehouse.append("fact_turnover", extra)
+    true_max = warehouse.read("fact_turnover").agg(F.max("id")).first()[0]
+    assert true_max > first and warehouse.max_fact_id() == true_max
