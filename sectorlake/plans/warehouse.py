@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from sectorlake import schemas as S
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
-from sectorlake.session import delete_path, list_files, path_exists, read_text, write_text
+from sectorlake.session import (delete_path, list_dirs, list_files, path_exists, read_text,
+                                write_text)
 from sectorlake.functions import values as V
 from sectorlake.sources.lines import LineTables, current_deliveries
 
@@ -232,11 +233,14 @@ class ConsumedDeliveries:
         self.path = f"{warehouse.root}/_consumed"
 
     def latest(self) -> tuple[DataFrame | None, int]:
-        if not path_exists(self.spark, self.path):
+        """The latest complete record and its number, found by listing (no Spark job)."""
+        numbers = [int(name.split("=", 1)[1]) for name in list_dirs(self.spark, self.path)
+                   if name.startswith("refresh_no=") and name.split("=", 1)[1].isdigit()
+                   and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+        if not numbers:
             return None, 0
-        recorded = self.spark.read.parquet(self.path)
-        number = recorded.agg(F.max("refresh_no")).first()[0] or 0
-        return recorded.filter(F.col("refresh_no") == number).drop("refresh_no"), number
+        number = max(numbers)
+        return self.spark.read.parquet(f"{self.path}/refresh_no={number}"), number
 
     def record(self, deliveries: DataFrame, number: int) -> None:
         deliveries.write.mode("ignore").parquet(f"{self.path}/refresh_no={number}")

@@ -101,6 +101,15 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
             if status.isFile()]
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder`` (empty when it does not exist)."""
+    fs, hadoop_path = _fs_and_path(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)
+            if status.isDirectory()]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small marker file, or None when it does not exist."""
     fs, hadoop_path = _fs_and_path(spark, path)
