@@ -63,6 +63,22 @@ def duplicate_fact_groups(rows: DataFrame) -> DataFrame:
                 .filter(F.col("copies") > 1))
 
 
+def keep_lowest_ids(facts: DataFrame) -> DataFrame:
+    """Stored facts with duplicates removed: of rows equal in the seven columns, the lowest id.
+
+    For cleaning a fact table loaded by other means; an aggregate on the
+    seven columns (NULL equal to NULL), so a large group costs one row per
+    map task.
+    """
+    return (facts.groupBy(*FACT_COLUMNS).agg(F.min("id").alias("id"))
+                 .select("id", *FACT_COLUMNS))
+
+
+def duplicate_ids(facts: DataFrame) -> DataFrame:
+    """Ids of stored facts that repeat an earlier (lower-id) row; these are the rows to drop."""
+    return facts.select("id").join(keep_lowest_ids(facts).select("id"), "id", "left_anti")
+
+
 def _and_all(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

@@ -13,7 +13,7 @@ from sectorlake.operators import model as M
 from sectorlake.plans.star import StarView
 from sectorlake.plans.warehouse import (StagingArea, Warehouse, changed_keys, load_dimensions,
                                         refresh)
-from sectorlake.schemas import FACT_COLUMNS
+from sectorlake.schemas import FACT_COLUMNS, FACT_TURNOVER
 from sectorlake.sources.lines import LineTables, current_deliveries
 
 
@@ -136,3 +136,14 @@ def test_id_mark_skips_the_fact_scan_and_survives_a_missing_mark(spark, small_di
     warehouse.append("fact_turnover", extra)
     true_max = warehouse.read("fact_turnover").agg(F.max("id")).first()[0]
     assert true_max > first and warehouse.max_fact_id() == true_max
+
+
+def test_keep_lowest_ids_and_rows_to_drop(spark):
+    # Made-up stored facts: ids 1 and 3 repeat one row (NULL tax on both), id 2 is unique.
+    rows = [(1, "r1", "62011", None, "c1", 2023, None, None),
+            (3, "r1", "62011", None, "c1", 2023, None, None),
+            (2, "r2", "47191", None, "c2", 2022, None, None)]
+    facts = spark.createDataFrame(rows, FACT_TURNOVER)
+    kept = sorted(r.id for r in M.keep_lowest_ids(facts).collect())
+    assert kept == [1, 2]
+    assert [r.id for r in M.duplicate_ids(facts).collect()] == [3]
