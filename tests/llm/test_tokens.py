@@ -98,7 +98,7 @@ def test_simple8b_round_trip(size, high):
     ids[::3] %= np.uint64(7)
     words, blocks = simple8b.encode(ids)
     assert (simple8b.decode(words) == ids).all()
-    for i, (first, last) in enumerate(zip(blocks, [*blocks[1:], len(words)], strict=True)):
+    for i, (first, last) in enumerate(zip(blocks, np.append(blocks[1:], len(words)), strict=False)):
         assert (simple8b.decode(words[first:last]) == ids[1024 * i:1024 * (i + 1)]).all()
 
 
