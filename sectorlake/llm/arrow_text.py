@@ -68,10 +68,17 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_codes() -> np.ndarray:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values (by sorting, which beats numpy's hashing here)."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
+@lru_cache(maxsize=2)
+def _byte_codes(lower: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    if lower:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
     return codes
 
 
@@ -90,9 +97,16 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:count], _POWERS["down"][:count]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Hash every word of the texts."""
-    data, offsets = text_bytes(texts)
+def run_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
+    """64-bit hash of each run of bytes, from ``start`` to ``end``."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_byte_codes(lower)[data] * up[:-1], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts start and end."""
     inside = np.ones(len(data) + 2, dtype=np.int8)
     inside[0] = inside[-1] = 0
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
@@ -100,15 +114,18 @@ def words_of(texts: pa.Array) -> Words:
     start, end = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     # A word never runs from one text into the next.
     cuts = offsets[1:-1]
-    cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
+    cuts = distinct(cuts[(cuts > 0) & (cuts < len(data))])
     cuts = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]
     if len(cuts):
         start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
-    up, down = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_codes()[data] * up[:-1], out=sums[1:])
-    code = mix((sums[end] - sums[start]) * down[start])
-    return Words(code, start, end, np.searchsorted(start, offsets), data)
+    return start, end
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Hash every word of the texts."""
+    data, offsets = text_bytes(texts)
+    start, end = word_bounds(data, offsets)
+    return Words(run_codes(data, start, end), start, end, np.searchsorted(start, offsets), data)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

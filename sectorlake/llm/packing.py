@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sectorlake.llm.arrow_text import slices
 from sectorlake.llm.storage import Scratch
-from sectorlake.llm.tokens import word_tokenizer
+from sectorlake.llm.tokens import with_end, word_tokenizer
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = PIECES + ", sequence_id long, offset long"
@@ -98,18 +98,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Tokenize documents (doc_id, text), append ``end_id`` and cut full sequences off."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, size = word_tokenizer(tokenizer_path), 4 * capacity
         for batch in slices(batches):
-            out: list[tuple[int | None, int, int, int, int]] = []
-            texts = encoder.encode(batch.column("text").to_pylist())
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids += end
-                for start in range(0, len(ids), 4 * capacity):
-                    piece = ids[start:start + 4 * capacity]
-                    out.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            columns = [pa.array(x, pa.int64()) for x in zip(*out, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
+            raw, cuts = memoryview(ids).cast("B"), (4 * offsets).tolist()
+            out = [(doc, start - a, min(start + size, b) - start,
+                    zlib.crc32(raw[start:min(start + size, b)]), b - a)
+                   for doc, a, b in zip(range(batch.num_rows), cuts[:-1], cuts[1:], strict=True)
+                   for start in range(a, b, size)]
+            doc, start, length, checksum, total = np.array(out, np.int64).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(doc)),
+                 *map(pa.array, (start // 4, length // 4, checksum, total // 4))],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 
@@ -167,10 +168,9 @@ def sequences(docs: DataFrame, placed: DataFrame, tokenizer_path: str, capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer_path)
         for batch in slices(batches):
-            rows = batch.to_pylist()
-            for row, ids in zip(rows, encoder.encode([r["text"] for r in rows]), strict=True):
-                whole = [*np.frombuffer(ids, "<u4").tolist(), end_id]
-                places = row["places"]
+            ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
+            for i, places in enumerate(batch.column("places").to_pylist()):
+                whole = ids[offsets[i]:offsets[i + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p["sequence_id"] for p in places], pa.int64()),
                      pa.array([p["offset"] for p in places], pa.int64()),

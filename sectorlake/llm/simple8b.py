@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorlake.llm.arrow_text import slices
-from sectorlake.llm.tokens import word_tokenizer
+from sectorlake.llm.tokens import with_end, word_tokenizer
 from sectorlake.session import new_run_dir, write_text
 
 MAGIC = 0x314B4F5438425453
@@ -138,18 +138,17 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, targ
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, end = word_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder = word_tokenizer(tokenizer_path)
         store, folder = fs.FileSystem.from_uri(target)
         store.create_dir(folder)
         name = f"{folder}/tokens-{TaskContext.get().partitionId():06d}.s8b"
         part, count = f"{folder}/.{uuid.uuid4().hex}", 0
         with store.open_output_stream(part) as out:
             for batch in slices(batches):
-                coded = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-                lengths = np.array([len(x) // 4 for x in coded])
+                ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
                 doc_ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
-                out.write(segment(doc_ids, lengths, np.frombuffer(b"".join(coded), "<u4")))
-                count += len(coded)
+                out.write(segment(doc_ids, np.diff(offsets), ids))
+                count += len(doc_ids)
         store.move(part, name)
         yield pa.RecordBatch.from_pydict({"file": [name], "documents": [count]})
 

@@ -1,25 +1,26 @@
 """Fast token ids from a public tokenizer file.
 
 Byte-pair encoders of the kinds used here never merge across the point where a
-word ends and white space begins.  Encoding each distinct word once and joining
-the stored ids therefore gives the ids of the whole text.
+word ends and white space begins.  Texts are therefore cut there, each distinct
+piece is encoded once, and its ids are copied to wherever it occurs.  Pieces are
+known by a 64-bit hash.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_PIECES = re.compile(r"\s*\S+|\s+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-_CUTS = re.compile(r"(?<=\S)(?=[ \n])")
-_MARKS = ".,;:!?"
-LONGEST_KEPT = 64
-MOST_KEPT = 900_000
+from sectorlake.llm.arrow_text import distinct, run_codes, text_bytes, word_bounds
+
+# White space other than the ASCII characters that end a word.
+RARE_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
+MARKS = ".,;:!?"
+MOST_KEPT = 1_800_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,54 +29,84 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts to little-endian 32-bit ids, remembering words."""
+    """Encodes texts to ids, remembering the pieces seen so far."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.lowers = "Lowercase" in repr(self.tokenizer.normalizer)
-        self.known: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
-        if _OTHER_SPACE.search(text):
-            return _CUTS.split(text)
-        return _PIECES.findall(text)
-
-    def _split(self, piece: str) -> tuple[str, ...]:
-        """A word and the marks after it, which are never merged with a letter."""
-        word = piece.rstrip(_MARKS)
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.plain = Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
+        # Where case and white space don't matter, ASCII words need neither step.
+        self.folds = self._ids(self.plain, [" A"]) == self._ids(self.plain, ["a"])
+        self.bare = Tokenizer.from_file(path)
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[int | str, bytes] = {}
+
+    @staticmethod
+    def _ids(tokenizer, texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """A word, and the marks after it, which are never merged with a letter."""
+        word = piece.rstrip(MARKS)
         marks = piece[len(word):]
         if marks and not word[-1:].isalpha():
             return (piece,)
-        if self.lowers and word.isascii():
-            word = word.lower()
+        if self.folds and word.isascii():
+            word = word.strip().lower()
         return (word, marks) if marks else (word,)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, as bytes; a null text has none."""
-        pieces = [self._pieces(x) if x else [] for x in texts]
+    def _learn(self, codes: list[int], pieces: list[str]) -> None:
+        """Encode new pieces."""
+        parts = [self._parts(piece) for piece in pieces]
+        new = {part for of in parts for part in of if part not in self.known}
+        simple = [x for x in new if self.folds and x.isascii() and x.isalpha()]
+        others = list(new.difference(simple))
+        self.known.update(zip(simple, self._ids(self.bare, simple), strict=True))
+        self.known.update(zip(others, self._ids(self.plain, others), strict=True))
+        for code, of in zip(codes, parts, strict=True):
+            self.known[code] = b"".join(map(self.known.__getitem__, of))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row (unsigned 32-bit), and where each text's start.
+
+        A null text has no ids.
+        """
+        data, offsets = text_bytes(texts)
+        cuts = distinct(np.concatenate([word_bounds(data, offsets)[1], offsets]))
+        rare = pc.fill_null(pc.match_substring_regex(texts, RARE_SPACE), False)
+        for i in np.flatnonzero(rare.to_numpy(zero_copy_only=False)):  # left whole
+            cuts = cuts[(cuts <= offsets[i]) | (cuts >= offsets[i + 1])]
+        start, end = cuts[:-1], cuts[1:]
+        codes, first, piece = np.unique(run_codes(data, start, end, lower=False),
+                                        return_index=True, return_inverse=True)
+        keys = codes.tolist()
         if len(self.known) > MOST_KEPT:
             self.known.clear()
-        known = self.known
-        new = set(filterfalse(known.__contains__, chain.from_iterable(pieces)))
-        split = {piece: self._split(piece) for piece in new}
-        parts = list(set(filterfalse(known.__contains__, chain.from_iterable(split.values()))))
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        for part, encoding in zip(parts, found, strict=True):
-            known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-        for piece, of in split.items():
-            known[piece] = b"".join(map(known.__getitem__, of))
-        out = [b"".join(map(known.__getitem__, x)) for x in pieces]
-        for piece in new.union(parts):
-            if len(piece) > LONGEST_KEPT:
-                del known[piece]
-        return out
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        raw, at = data.tobytes(), first[new]
+        self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in
+                                             zip(start[at].tolist(), end[at].tolist(), strict=True)])
+        found = [self.known[key] for key in keys]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        source = np.cumsum(sizes) - sizes
+        counts = sizes[piece]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        move = np.repeat(source[piece] - ends[:-1], counts)
+        ids = np.frombuffer(b"".join(found), "<u4")[move + np.arange(len(move))]
+        return ids, ends[np.searchsorted(start, offsets)]
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, loaded once in each worker process."""
     return WordTokenizer(path)
+
+
+def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Append an id to each text's."""
+    return (np.insert(ids, offsets[1:], end_id).astype("<u4"),
+            offsets + np.arange(len(offsets)))

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from sectorlake.llm import packing, simple8b
 from sectorlake.llm.tokens import WordTokenizer, tokenizer_file
 
 TEXTS = ["The cat sat. The cat sat, again!", "", None, "x", "a  b\t  c \n\n d", "  lead and trail  ",
-         "é ü ß 12345 don't I'LL", "a\x1cb !\x1c! x\xa0 y", "long words " * 3000, "x", "<|endoftext|> is text"]
+         "é ü ß 12345 don't I'LL", "a\x1cb !\x1c! x\xa0 y", "a\xa0  b", "İΣ ΑΣ e \u0301a", "long words " * 3000, "x", "<|endoftext|> is text"]
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
@@ -37,8 +38,9 @@ def docs(spark, texts=TEXTS):
 def test_word_tokenizer_equals_plain(name):
     encoder = WordTokenizer(tokenizer_file(name))
     for _ in range(2):  # the second time from memory
-        for text, ids in zip(TEXTS, encoder.encode(TEXTS), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == plain_ids(name, text)
+        ids, offsets = encoder.encode(pa.array(TEXTS))
+        for i, text in enumerate(TEXTS):
+            assert ids[offsets[i]:offsets[i + 1]].tolist() == plain_ids(name, text)
 
 
 def test_packing_places_every_id_once(spark):
