@@ -8,7 +8,7 @@ controls 9 to 13; upper-case A-Z count as lower-case.  A null text is empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+_WORD_BYTES = np.array([x > 127 or chr(x).isalnum() for x in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,7 +37,7 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, or one long text."""
     for batch in batches:
@@ -49,6 +50,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(first, last - first)
 
 
+def per_text(texts: pa.Array, measure: Callable[[pa.Array], np.ndarray]) -> pa.Array:
+    """Apply ``measure``, which gives a number per text, to slices of bounded size."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    found = [measure(part.column("text")) for part in slices([batch])]
+    return pa.array(np.concatenate(found) if found else np.zeros(0))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each text starts and ends."""
     if isinstance(texts, pa.ChunkedArray):
@@ -105,11 +113,18 @@ def run_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of the texts start and end."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts start and end.
+
+    Without ``marks``, every ASCII character but letters and digits ends a word.
+    """
     inside = np.ones(len(data) + 2, dtype=np.int8)
     inside[0] = inside[-1] = 0
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    if marks:
+        inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    else:
+        inside[1:-1] = _WORD_BYTES[data]
     step = np.diff(inside)
     start, end = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     # A word never runs from one text into the next.
@@ -121,10 +136,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return start, end
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Hash every word of the texts."""
+def words_of(texts: pa.Array, marks: bool = True) -> Words:
+    """Hash every word of the texts (see ``word_bounds``)."""
     data, offsets = text_bytes(texts)
-    start, end = word_bounds(data, offsets)
+    start, end = word_bounds(data, offsets, marks)
     return Words(run_codes(data, start, end), start, end, np.searchsorted(start, offsets), data)
 
 

@@ -6,9 +6,10 @@ the operator's result, one row per document, piece or query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sectorlake.llm import packing, simple8b
+from sectorlake.llm import language_id, packing, simple8b, toxicity
 from sectorlake.llm.tokens import tokenizer_file
 
 
@@ -26,3 +27,27 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to compressed token files and read them back."""
     return simple8b.encode_documents(spark, table(spark, tables_dir, "documents"),
                                      tokenizer_file("byte_bpe_50k.json"))
+
+
+def fold(folds: int) -> Column:
+    """Remainder of the checksum of the document id, to set documents apart."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; those of fold 0 of 5 are held out of the fit."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").where(fold(5) != 0)
+    model = toxicity.fit(spark, docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"),
+                         toxicity.score(spark, model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; those of fold 2 of 4 are held out of the fit."""
+    docs = table(spark, tables_dir, "documents")
+    models = language_id.fit(docs.where(fold(4) != 2))
+    return (language_id.identify(spark, docs, models)
+            .select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score",
+                    "cross_entropy", "accepted"))
