@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlake.llm import language_id, packing, simple8b, toxicity
+from sectorlake.llm import cover_tree, language_id, packing, simple8b, toxicity
 from sectorlake.llm.tokens import tokenizer_file
 
 
@@ -51,3 +51,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (language_id.identify(spark, docs, models)
             .select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score",
                     "cross_entropy", "accepted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best inner products for every 50th vector, over vectors scaled to integers."""
+    scaled = F.transform("embedding", lambda x: 256 * x.cast("double"))
+    vectors = (table(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("vector"))
+               .where(cover_tree.usable(F.col("vector")))
+               .withColumn("vector", F.transform("vector", lambda x: F.floor(x))))
+    return cover_tree.top_products(vectors, vectors.where("vec_id % 50 = 0"))
