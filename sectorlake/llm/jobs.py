@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlake.llm import cover_tree, language_id, packing, simple8b, toxicity
+from sectorlake.llm import chosen_path, cover_tree, language_id, packing, simple8b, toxicity
 from sectorlake.llm.tokens import tokenizer_file
 
 
@@ -60,3 +60,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
                .where(cover_tree.usable(F.col("vector")))
                .withColumn("vector", F.transform("vector", lambda x: F.floor(x))))
     return cover_tree.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return chosen_path.near_duplicates(spark, table(spark, tables_dir, "documents"))
