@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlake.llm import chosen_path, cover_tree, language_id, packing, simple8b, toxicity
+from sectorlake.llm import chosen_path, cover_tree, language_id, line_frequency, packing, secret_scan, simple8b, toxicity
 from sectorlake.llm.tokens import tokenizer_file
 
 
@@ -65,3 +65,28 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return chosen_path.near_duplicates(spark, table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base rules, their digest and all spans."""
+    found = secret_scan.scan(spark, table(spark, tables_dir, "documents")).select("doc_id", "secrets")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda x: x["place"] < len(secret_scan.BASE_RULES))
+    return found.select("doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"),
+                        number("hex").alias("n_hex"), F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document, and whether it passes them and keeps its lines."""
+    docs = table(spark, tables_dir, "documents")
+    measured = docs.select("doc_id", line_frequency.text_measures(F.col("text")).alias("m")).select(
+        "doc_id", "m.of_words.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.of_words.n_repeat_words")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    verdicts = line_frequency.line_verdicts(spark, docs).select("doc_id", "kept_share", "depleted")
+    return (measured.withColumn("base_failed", failed).join(verdicts, "doc_id", "left")
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
+            .withColumn("kept_share", F.coalesce("kept_share", F.lit(1.0))).drop("depleted"))
