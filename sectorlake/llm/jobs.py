@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlake.llm import chosen_path, cover_tree, language_id, line_frequency, packing, secret_scan, simple8b, toxicity
+from sectorlake.llm import chosen_path, cover_tree, gated_lm, language_id, line_frequency, mixing, packing, secret_scan, simple8b, toxicity
 from sectorlake.llm.tokens import tokenizer_file
 
 
@@ -90,3 +90,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (measured.withColumn("base_failed", failed).join(verdicts, "doc_id", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
             .withColumn("kept_share", F.coalesce("kept_share", F.lit(1.0))).drop("depleted"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents repeated so that small sources weigh more, in their order of reading."""
+    docs = table(spark, tables_dir, "documents")
+    return mixing.mix(spark, docs).select("doc_id", "source", "mix_epoch", "mix_turn",
+                                          mixing.token_count().alias("tokens"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; those of fold 1 of 5 are held out."""
+    docs = table(spark, tables_dir, "documents")
+    return (gated_lm.score_documents(spark, docs, docs.where(fold(5) != 1))
+            .withColumn("held_out", fold(5) == 1))
