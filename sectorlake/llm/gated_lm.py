@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ class Settings:
     words: int = 1024
     shared: int = 512
     classes: int = 32
-    hidden: int = 24
-    lanes: int = 256
+    hidden: int = 16
+    lanes: int = 512
     window: int = 32
     rate: float = 0.05
     lookup: int = 200_000
@@ -158,7 +159,7 @@ class Network:
         return chances.reshape(last.shape), state
 
     def _predict(self, hidden: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
-        w, d, size = self.w, self.d, self.settings.units // self.settings.classes
+        w, d = self.w, self.d
         real = np.flatnonzero(wanted >= 0)
         # Units are dealt to classes in turn, so that frequent ones are apart.
         kind, place = wanted[real] % self.settings.classes, wanted[real] // self.settings.classes
@@ -189,7 +190,6 @@ class Network:
                 d["unit"][c] += rows[part].T @ inner
                 d["unit_bias"][c] += inner.sum(axis=0)
                 back[part] += inner @ w["unit"][c].T
-        assert size * self.settings.classes == self.settings.units
         out[real], slope[real] = chance, back
         return out, slope
 
@@ -275,7 +275,8 @@ def _pools(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[li
         yield held
 
 
-def train(docs: DataFrame, words, settings: Settings, start: np.ndarray | None) -> np.ndarray:
+def train(docs: DataFrame, words: Broadcast, settings: Settings, start: np.ndarray | None,
+          passes: int = 1) -> np.ndarray:
     """Train on all documents, a network in each task; returns the mean weights.
 
     Networks count by the tokens they have read.  ``words`` is a shared Vocabulary.
@@ -288,7 +289,8 @@ def train(docs: DataFrame, words, settings: Settings, start: np.ndarray | None)
                 code, begin, size = _tokens(batch.column("text"), settings.shared)
                 units.append(_look_up(words.value, code, begin, settings)[0].astype(np.int16))
                 sizes.append(size)
-            run(network, np.concatenate(units), np.concatenate(sizes), learn=True)
+            for _ in range(passes):
+                run(network, np.concatenate(units), np.concatenate(sizes), learn=True)
             tokens += sum(map(len, units))
         if tokens:
             index = np.arange(-1, len(network.weights), dtype=np.int32)
@@ -316,7 +318,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame,
     words = vocabulary(counts, settings)
     shared = spark.sparkContext.broadcast(words)
     sample = training.select("text", F.xxhash64("doc_id").alias("turn")).orderBy("turn").limit(settings.start_documents)
-    start = train(sample.repartition(1), shared, settings, None)
+    start = train(sample.repartition(1), shared, settings, None, passes=3)
     weights = spark.sparkContext.broadcast(train(training, shared, settings, start))
     columns = ("doc_id long, n_tokens long, known long, counted double, model double, "
                "rare array<struct<code:bigint,n:int>>")
