@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 # Characters dropped from printed amounts: the ASCII space and the no-break
 # space used as thousands separators.
 AMOUNT_SEPARATORS = " \u00a0"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# At most two decimals, as more would be rounded; \z also rules out a final newline.
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2}0*)?\z"
 MONEY_TYPE = "decimal(18,2)"
 
 # Date forms of report period ends: day.month.year with optional leading zeros,
 # or ISO year-month-day.
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YEAR_PATTERN = r"^-?[0-9]+$"
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YEAR_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -107,7 +108,7 @@ def name_token_count(c: Column | str) -> Column:
 
 def quarter_label(file_name: Column | str) -> Column:
     """Quarter label of a tax file name: token 3 without a trailing '.csv'."""
-    return F.regexp_replace(name_token(file_name, 3), r"\.csv$", "")
+    return F.regexp_replace(name_token(file_name, 3), r"\.csv\z", "")
 
 
 def tax_file_year(file_name: Column | str) -> Column:
@@ -153,4 +154,4 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def is_five_digit_code(code: Column | str) -> Column:
-    return _col(code).rlike(r"^[0-9]{5}$")
+    return _col(code).rlike(r"^[0-9]{5}\z")

@@ -63,15 +63,15 @@ def stage_landed(staging: StagingArea, landed: DataFrame) -> Staged:
 
     Every usable body is read and decoded once, for all its roles; the decoded
     rows (and per-file reject markers) are written once and typing and the
-    reject lists are derived from them.  Rejected tax files and
-    unreadable archives are written beside the staging tables.
+    reject lists are derived from them.  The lists of rejected tax files and
+    unreadable archives replace those of the run before.
     """
     decoded = staging.write("decoded", L.spread(L.decode_landed(landed)))
     warehouse = staging.warehouse
-    L.rejected_tax_files(decoded).write.parquet(
-        warehouse.path(f"rejected_tax_files/run_id={staging.run_id}"))
-    L.rejected_archives(decoded).write.parquet(
-        warehouse.path(f"rejected_archives/run_id={staging.run_id}"))
+    L.rejected_tax_files(decoded).write.mode("overwrite").parquet(
+        warehouse.path("rejected_tax_files"))
+    L.rejected_archives(decoded).write.mode("overwrite").parquet(
+        warehouse.path("rejected_archives"))
     return Staged(activity=staging.write("activity_revenue", L.typed_activity(decoded)),
                   header=staging.write("report_header", L.typed_header(decoded)),
                   tax=staging.write("tax_turnover", L.typed_tax(decoded)))
@@ -100,8 +100,8 @@ def tax_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage typed quarterly turnover from every accepted landed tax CSV."""
     staging = StagingArea(Warehouse(spark, new_run_dir(spark, "warehouse")))
     raw = staging.write("tax_decoded", L.spread(L.tax_csv_rows(_landed(spark, tables_dir))))
-    L.rejected_tax_files(raw).write.parquet(
-        staging.warehouse.path(f"rejected_tax_files/run_id={staging.run_id}"))
+    L.rejected_tax_files(raw).write.mode("overwrite").parquet(
+        staging.warehouse.path("rejected_tax_files"))
     return staging.write("tax_turnover", L.typed_tax(raw))
 
 

@@ -73,7 +73,7 @@ def delivery_changes(lines: DataFrame, keys: list[tuple[str, Column]], value: Co
                                  value.alias("_v"))
                .groupBy("source_file", "loaded_at", *key_names)
                .agg(F.sum("_v").alias("_v")))
-    numbered = per_key.join(numbered_deliveries(lines), ["source_file", "loaded_at"])
+    numbered = per_key.join(F.broadcast(numbered_deliveries(lines)), ["source_file", "loaded_at"])
     new = numbered.select("source_file", "delivery_no", *key_names,
                           F.col("_v").alias("new_v"), F.lit(True).alias("in_new"))
     old = numbered.select(F.col("source_file").alias("o_file"),

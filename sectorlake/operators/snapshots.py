@@ -47,7 +47,8 @@ def versioned_lines(lines: DataFrame, times: list[dt.datetime]) -> DataFrame:
     Lines of deliveries replaced before any snapshot saw them are dropped.
     """
     deliveries = lines.select("source_file", "loaded_at").distinct()
-    # One row per delivery, so this window is small.
+    # One row per delivery of a yearly or quarterly file, so this stays small enough to
+    # window and to broadcast.
     nxt = F.lead("loaded_at").over(Window.partitionBy("source_file").orderBy("loaded_at"))
     spans = (deliveries.withColumn("next_loaded_at", nxt)
              .select("source_file", "loaded_at",
@@ -55,7 +56,7 @@ def versioned_lines(lines: DataFrame, times: list[dt.datetime]) -> DataFrame:
                      _count_before(times, F.col("next_loaded_at")).alias("v_end"))
              .filter(F.col("v_start") < F.col("v_end")))
     return (lines.dropDuplicates(["source_file", "loaded_at", "line_no"])
-                 .join(spans, ["source_file", "loaded_at"]))
+                 .join(F.broadcast(spans), ["source_file", "loaded_at"]))
 
 
 def _tax_rows(tax_versions: DataFrame) -> DataFrame:

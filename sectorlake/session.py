@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package assumes.  AQE re-plans joins from measured
 # sizes (broadcasting only sides proven small at run time), coalesces small
@@ -62,6 +62,17 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+def written(rows: DataFrame, prefix: str) -> DataFrame:
+    """Write rows to a new shared folder and return what reads them.
+
+    Plans built on it know the true size of the rows.
+    """
+    spark = rows.sparkSession
+    target = new_run_dir(spark, prefix)
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

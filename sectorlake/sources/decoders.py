@@ -13,17 +13,20 @@ import csv
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
-BOM = "\ufeff"
-
 
 class BadCsv(Exception):
     """The body does not parse as ';'-separated CSV."""
 
 
+class DamagedArchive(Exception):
+    """A member of an archive can't be decompressed."""
+
+
 def open_zip(content: bytes) -> zipfile.ZipFile | None:
     """The archive, or None when the bytes do not open as a ZIP archive."""
     try:
@@ -49,26 +52,28 @@ def first_member_text(content: bytes) -> io.TextIOBase | None:
         raw = archive.open(archive.infolist()[0])
     except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, NotImplementedError):
         return None
-    return io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+    return io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
 
 
 def text_of(content: bytes) -> io.TextIOBase:
-    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8", errors="replace",
+    return io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace",
                             newline="")
 
 
 def csv_records(text: io.TextIOBase) -> Iterator[list[str]]:
-    """Records of ';'-separated CSV with '"' quoting; a leading BOM is dropped."""
+    """Records of ';'-separated CSV with '"' quoting; fields may have any length.
+
+    Raises BadCsv for broken quoting and DamagedArchive where a compressed text ends
+    early or doesn't match its checksum.
+    """
+    csv.field_size_limit(2**31 - 1)
     reader = csv.reader(text, delimiter=";", quotechar='"', doublequote=True, strict=True)
-    first = True
     try:
-        for record in reader:
-            if first and record:
-                record[0] = record[0].removeprefix(BOM)
-            first = False
-            yield record
+        yield from reader
     except csv.Error as exc:
         raise BadCsv(str(exc)) from exc
+    except (zlib.error, zipfile.BadZipFile, EOFError) as exc:
+        raise DamagedArchive(str(exc)) from exc
 
 
 def bind_columns(header: list[str], wanted: list[str]) -> list[int | None]:
@@ -191,9 +196,9 @@ def _links_in_element(events: list[tuple], start: int, tag: str) -> list[str]:
             if depth == 0:
                 break
         elif kind == "start" and name == "a":
-            href = dict(attrs).get("href")
-            if href is not None:
-                hrefs.append(href)
+            found = dict(attrs)
+            if "href" in found:  # without a value it is empty
+                hrefs.append(found["href"] or "")
     return hrefs
 
 

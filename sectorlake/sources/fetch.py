@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FETCH_SCHEMA = ("url string, file_name string, fetched_at timestamp, http_status int, "
                 "content binary, error string")
@@ -45,22 +46,24 @@ def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch,
 
     ``on_error='record'`` keeps a row with the status and error text for a
     failed URL; ``'raise'`` fails the job on the first failure.  The manifest
-    is repartitioned by URL so downloads spread over tasks.
+    is spread over ``partitions`` tasks (four per core if not given), each of which holds one
+    body at a time.  The result has the columns that the ingestion of landed files reads.
     """
     if on_error not in ("record", "raise"):
         raise ValueError(f"on_error must be 'record' or 'raise', not {on_error!r}")
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for url, name in zip(batch["url"], batch["file_name"]):
                 status, body, error = fetch(url)
                 if on_error == "raise" and (status != 200 or body is None):
                     raise FetchError(f"{url}: {error or status}")
-                rows.append((url, name, pd.Timestamp.now(tz="UTC"), status, body, error))
-            yield pd.DataFrame(rows, columns=["url", "file_name", "fetched_at", "http_status",
-                                              "content", "error"])
+                yield pd.DataFrame({
+                    "url": [url], "file_name": [name], "fetched_at": [pd.Timestamp.now(tz="UTC")],
+                    "http_status": pd.array([status], "Int32"), "content": [body], "error": [error]})
 
     spread = manifest.select("url", "file_name").distinct()
-    spread = spread.repartition(partitions, "url") if partitions else spread.repartition("url")
-    return spread.mapInPandas(per_batch, FETCH_SCHEMA)
+    # An explicit number: addresses are so short that Spark would put them in one task.
+    tasks = partitions or 4 * manifest.sparkSession.sparkContext.defaultParallelism
+    fetched = spread.repartition(tasks, "url").mapInPandas(per_batch, FETCH_SCHEMA)
+    return fetched.select(F.xxhash64("url", "fetched_at").alias("file_id"), *fetched.columns)

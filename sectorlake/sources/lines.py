@@ -48,9 +48,9 @@ def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
     strictly before when ``inclusive`` is false), as a refresh run at that time
     would have seen them.
 
-    Plan: the per-file maximum is a partial aggregate with one row per file, so
-    AQE turns the semi join into a broadcast of a few hundred rows and the line
-    scan is never shuffled for it.  Copies are removed by an aggregate on the
+    Plan: the latest deliveries are broadcast, so the lines aren't shuffled to find
+    them.  There is one row per file name, and names differ only by kind and year or
+    quarter: a few hundred at most, however large the files are.  Copies are removed by an aggregate on the
     line key (file, delivery, line number), which spreads even a file holding
     a third of all lines over every partition.
     """
@@ -60,7 +60,7 @@ def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
     # line in the scan task) would not shrink the shuffle; hash-partitioning
     # by (file, line number) first leaves one exchange and de-duplicates after
     # it, since that partitioning already clusters the full line key.
-    return (seen.join(latest, DELIVERY_KEY, "left_semi")
+    return (seen.join(F.broadcast(latest), DELIVERY_KEY, "left_semi")
                 .repartition("source_file", "line_no")
                 .dropDuplicates(LINE_KEY))
 

@@ -60,51 +60,51 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class TaxStagingStream:
-    """Upsert of tax deliveries by source file, with per-quarter totals."""
+    """Upsert of tax deliveries by source file, with per-quarter totals.
+
+    Each micro-batch writes its lines to partitions of its own, per delivery.  A file's
+    current lines are those of its latest delivery, from however many batches.  Nothing
+    else is recorded, so a batch repeated after a stop at any point gives the same
+    tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.staged_path = f"{self.root}/tax_staged"
-        self.deliveries_path = f"{self.root}/tax_deliveries"
         self.totals_path = f"{self.root}/tax_quarter_totals"
 
-    def _stored_deliveries(self) -> DataFrame:
-        if path_exists(self.spark, self.deliveries_path):
-            return self.spark.read.parquet(self.deliveries_path)
-        return self.spark.createDataFrame([], "loaded_at timestamp, source_file string")
+    def _current(self) -> DataFrame:
+        """Staged lines of each file's latest delivery, each line once."""
+        rows = self.spark.read.parquet(self.staged_path)
+        # One row per quarterly file, so it is safe to broadcast.
+        latest = rows.groupBy("source_file").agg(F.max("delivered").alias("delivered"))
+        return (rows.join(F.broadcast(latest), ["source_file", "delivered"], "left_semi")
+                .dropDuplicates(["source_file", "line_no"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-        stored = self._stored_deliveries().select(
-            F.col("source_file").alias("s_file"), F.col("loaded_at").alias("s_at"))
-        newer = (latest.join(stored, F.col("source_file") == F.col("s_file"), "left")
-                       .filter(F.col("s_at").isNull() | (F.col("loaded_at") > F.col("s_at")))
-                       .select("source_file", "loaded_at"))
-        # The deliveries table is rewritten below, so cut the lineage of this
-        # small control table (one row per file in the batch) before that.
-        newer = newer.checkpoint(eager=True)
-        lines = (batch.join(newer, ["source_file", "loaded_at"], "left_semi")
-                      .dropDuplicates(["source_file", "loaded_at", "line_no"]))
-        staged = ST.stage_tax(lines, keep_source=True).drop("line_no")
-        _overwrite_partitions(staged, self.staged_path, ["tax_year", "tax_quarter", "source_file"])
-        _overwrite_partitions(newer, self.deliveries_path, ["source_file"])
-        touched = newer.select(V.parse_int(V.tax_file_year("source_file"), F.col("source_file"),
+        if batch.isEmpty():
+            return
+        staged = (ST.stage_tax(batch, keep_source=True)
+                  .withColumn("delivered", F.unix_micros("loaded_at")).drop("loaded_at")
+                  .withColumn("batch_id", F.lit(batch_id)))
+        _overwrite_partitions(staged, self.staged_path,
+                              ["tax_year", "tax_quarter", "source_file", "delivered", "batch_id"])
+        touched = batch.select(V.parse_int(V.tax_file_year("source_file"), F.col("source_file"),
                                            "tax year").alias("tax_year"),
                                V.quarter_label("source_file").alias("tax_quarter")).distinct()
-        rows = self.spark.read.parquet(self.staged_path).join(
-            touched, ["tax_year", "tax_quarter"], "left_semi")
-        totals = (rows.groupBy("tax_year", "tax_quarter")
-                      .agg(F.sum("turnover").alias("turnover"),
-                           F.count_distinct("reg_code").alias("companies"),
-                           F.count_distinct("source_file").alias("files")))
+        totals = (self._current().join(F.broadcast(touched), ["tax_year", "tax_quarter"], "left_semi")
+                  .groupBy("tax_year", "tax_quarter")
+                  .agg(F.sum("turnover").alias("turnover"),
+                       F.count_distinct("reg_code").alias("companies"),
+                       F.count_distinct("source_file").alias("files")))
         _overwrite_partitions(totals, self.totals_path, ["tax_year", "tax_quarter"])
 
     def run(self, source: DataFrame) -> None:
         _run(source, self.apply, f"{self.root}/_checkpoint")
 
     def staged(self) -> DataFrame:
-        return (self.spark.read.parquet(self.staged_path)
+        return (self._current()
                 .select("source_file", "reg_code", "company_name", "turnover", "county",
                         "tax_year", "tax_quarter"))
 
@@ -123,6 +123,9 @@ class LandedTaxFileStream:
     rows never deletes anything.
     """
 
+    STATE = ("fetched_at timestamp, file_id bigint, status string, reason string, "
+             "file_name string")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -131,10 +134,9 @@ class LandedTaxFileStream:
 
     def _state(self) -> DataFrame:
         if path_exists(self.spark, self.state_path):
-            return self.spark.read.parquet(self.state_path)
-        return self.spark.createDataFrame(
-            [], "fetched_at timestamp, file_id bigint, status string, reason string, "
-                "file_name string")
+            # With the schema given, a folder that no file was written to yet can be read.
+            return self.spark.read.schema(self.STATE).parquet(self.state_path)
+        return self.spark.createDataFrame([], self.STATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tax_names = L.role_condition(".csv", "tasutud_maksud")
@@ -177,7 +179,9 @@ class LandedTaxFileStream:
         current = self._state().filter(F.col("status") == "staged").select("file_name", "file_id")
         if not path_exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], TAX_TURNOVER)
-        rows = self.spark.read.parquet(self.rows_path)
+        schema = self.spark.createDataFrame([], TAX_TURNOVER).schema
+        rows = self.spark.read.schema(
+            schema.add("file_name", "string").add("file_id", "long")).parquet(self.rows_path)
         return (rows.join(current, ["file_name", "file_id"], "left_semi")
                     .select("reg_code", "company_name", "turnover", "county",
                             "tax_year", "tax_quarter"))
