@@ -9,6 +9,7 @@ known by a 64-bit hash.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -39,15 +40,16 @@ class WordTokenizer:
         self.plain.encode_special_tokens = True
         # Where case and white space don't matter, ASCII words need neither step.
         self.folds = self._ids(self.plain, [" A"]) == self._ids(self.plain, ["a"])
-        self.bare = Tokenizer.from_file(path)
-        self.bare.normalizer = normalizers.Sequence([])
-        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        if self.folds:
+            self.bare = Tokenizer.from_file(path)
+            self.bare.normalizer = normalizers.Sequence([])
+            self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[int | str, bytes] = {}
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _parts(self, piece: str) -> tuple[str, ...]:
         """A word, and the marks after it, which are never merged with a letter."""
@@ -65,7 +67,8 @@ class WordTokenizer:
         new = {part for of in parts for part in of if part not in self.known}
         simple = [x for x in new if self.folds and x.isascii() and x.isalpha()]
         others = list(new.difference(simple))
-        self.known.update(zip(simple, self._ids(self.bare, simple), strict=True))
+        if simple:
+            self.known.update(zip(simple, self._ids(self.bare, simple), strict=True))
         self.known.update(zip(others, self._ids(self.plain, others), strict=True))
         for code, of in zip(codes, parts, strict=True):
             self.known[code] = b"".join(map(self.known.__getitem__, of))
