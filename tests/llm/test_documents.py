@@ -101,8 +101,7 @@ def test_secrets_equal_plain_search(spark):
 
 
 def test_required_strings():
-    assert secret_scan.required("ab(cd|ef)g?h+") == [{"abcdh", "abefh", "abcdgh", "abefgh"}] or \
-        secret_scan.required("ab(cd|ef)g?h+") == [{"abcd", "abef", "abcdg", "abefg"}]
+    assert secret_scan.required("ab(cd|ef)g?h+") == [{"abcd", "abef", "abcdg", "abefg"}]
     assert secret_scan.required("[0-9a-f]{32,}") == []
 
 
