@@ -139,7 +139,9 @@ def test_mixing_keeps_every_document_and_the_weights(spark):
     assert set(uses) == set(range(len(texts)))
     assert max(uses.values()) <= 3
     assert {uses[i] for i in range(300)} == {1}
-    assert sum(uses[i] for i in range(360, 400)) > 1.5 * 40
+    # The limit holds for the smallest source, that of the six odd texts; others are between.
+    assert sum(uses[i] for i in range(400, 406)) > 2 * 6
+    assert 1.2 * 40 < sum(uses[i] for i in range(360, 400)) < 2 * 40
 
 
 def test_mixing_entropy(spark):
