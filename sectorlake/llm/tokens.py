@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,10 @@ from sectorlake.llm.arrow_text import distinct, run_codes, text_bytes, word_boun
 # White space other than the ASCII characters that end a word.
 RARE_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 MARKS = ".,;:!?"
-MOST_KEPT = 1_800_000
+# Pieces remembered in each process (about 40 bytes each), and words kept as text
+# (about 250 bytes each); what exceeds them is encoded anew.
+MOST_PIECES = 3_000_000
+MOST_WORDS = 200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +48,15 @@ class WordTokenizer:
             self.bare = Tokenizer.from_file(path)
             self.bare.normalizer = normalizers.Sequence([])
             self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[int | str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted hashes of the pieces seen, where the ids of each start, and how many.
+        self.codes = np.zeros(0, np.uint64)
+        self.first = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, "<u4")
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> list[bytes]:
@@ -61,17 +73,37 @@ class WordTokenizer:
             word = word.strip().lower()
         return (word, marks) if marks else (word,)
 
-    def _learn(self, codes: list[int], pieces: list[str]) -> None:
-        """Encode new pieces."""
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, from those of its parts."""
         parts = [self._parts(piece) for piece in pieces]
-        new = {part for of in parts for part in of if part not in self.known}
+        new = {part for of in parts for part in of if part not in self.words}
         simple = [x for x in new if self.folds and x.isascii() and x.isalpha()]
         others = list(new.difference(simple))
         if simple:
-            self.known.update(zip(simple, self._ids(self.bare, simple), strict=True))
-        self.known.update(zip(others, self._ids(self.plain, others), strict=True))
-        for code, of in zip(codes, parts, strict=True):
-            self.known[code] = b"".join(map(self.known.__getitem__, of))
+            self.words.update(zip(simple, self._ids(self.bare, simple), strict=True))
+        self.words.update(zip(others, self._ids(self.plain, others), strict=True))
+        found = [b"".join(map(self.words.__getitem__, of)) for of in parts]
+        if len(self.words) > MOST_WORDS:
+            self.words.clear()
+        return found
+
+    def _places(self, codes: np.ndarray, pieces: Callable[[np.ndarray], list[str]]) -> np.ndarray:
+        """Where sorted distinct hashes stand in memory; ``pieces`` gives the text of new ones."""
+        if len(self.codes) > MOST_PIECES:
+            self._forget()
+        at = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), bool)
+        inside = at < len(self.codes)
+        new[inside] = self.codes[at[inside]] != codes[inside]
+        if new.any():
+            found = self._encode_pieces(pieces(new))
+            sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+            first = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+            self.codes = np.insert(self.codes, at[new], codes[new])
+            self.first = np.insert(self.first, at[new], first)
+            self.sizes = np.insert(self.sizes, at[new], sizes)
+        return at + np.cumsum(new) - new
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row (unsigned 32-bit), and where each text's start.
@@ -86,20 +118,17 @@ class WordTokenizer:
         start, end = cuts[:-1], cuts[1:]
         codes, first, piece = np.unique(run_codes(data, start, end, lower=False),
                                         return_index=True, return_inverse=True)
-        keys = codes.tolist()
-        if len(self.known) > MOST_KEPT:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw, at = data.tobytes(), first[new]
-        self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in
-                                             zip(start[at].tolist(), end[at].tolist(), strict=True)])
-        found = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        source = np.cumsum(sizes) - sizes
-        counts = sizes[piece]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        move = np.repeat(source[piece] - ends[:-1], counts)
-        ids = np.frombuffer(b"".join(found), "<u4")[move + np.arange(len(move))]
+        raw = data.tobytes()
+
+        def texts_of(new: np.ndarray) -> list[str]:
+            at = first[new]
+            return [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+
+        place = self._places(codes, texts_of)[piece]
+        counts = self.sizes[place]
+        ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        move = np.repeat(self.first[place] - ends[:-1], counts)
+        ids = self.ids[move + np.arange(len(move))]
         return ids, ends[np.searchsorted(start, offsets)]
 
 
