@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from sectorlake.jobs.star_sql import (DELIVERY_TIMES_CTE, QUARTERLY_RUNS_CTE, facts_per_run_sql,
                                       with_star)
 from sectorlake.operators.snapshots import facts_at_snapshots
+from sectorlake.plans.history import refresh_costs, year_completeness
 from sectorlake.plans.replay import (replay_company_dimension, replay_fact_refreshes,
                                      schedule_for)
-from sectorlake.plans.warehouse import Warehouse
+from sectorlake.plans.warehouse import StagingArea, Warehouse, append_facts, rebuild
 from sectorlake.schemas import FACT_COLUMNS
 from sectorlake.session import new_run_dir
 from sectorlake.sources.lines import LineTables
@@ -54,6 +55,39 @@ def fact_conflicting_versions(spark: SparkSession, tables_dir: str) -> DataFrame
                  .filter(F.col("versions") > 1))
 
 
+def refresh_history_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarterly refresh: rows staged, facts appended and facts already stored."""
+    lines = LineTables.read(spark, tables_dir)
+    return refresh_costs(lines, schedule_for(lines))
+
+
+def report_year_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each report year was at every quarterly refresh."""
+    lines = LineTables.read(spark, tables_dir)
+    return year_completeness(lines, schedule_for(lines))
+
+
+def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a warehouse that holds superseded facts; each former fact and whether it stays.
+
+    The history is loaded as a backfill: in one plan, the facts that all quarterly
+    refreshes would have stored.
+    """
+    lines = LineTables.read(spark, tables_dir)
+    warehouse = Warehouse(spark, new_run_dir(spark, "rebuild"))
+    staging = StagingArea(warehouse)
+    try:
+        append_facts(warehouse, staging, facts_at_snapshots(
+            lines.activity, lines.report, lines.tax, schedule_for(lines)))
+    finally:
+        staging.drop()
+    before = warehouse.read("fact_turnover")
+    rebuild(warehouse, lines)
+    after = warehouse.read("fact_turnover").select("id", F.lit(True).alias("in_both"))
+    return before.join(after, "id", "left").select(
+        *FACT_COLUMNS, F.coalesce("in_both", F.lit(False)).alias("kept"))
+
+
 def tax_stream_staging_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax lines read as a stream; each delivery replaces its file's staged rows."""
     job = TaxStagingStream(spark, new_run_dir(spark, "tax-stream"))
@@ -123,3 +157,29 @@ TAX_STREAM_QUARTER_TOTALS_SQL = with_star("""
 SELECT tax_year, tax_quarter, SUM(turnover) AS turnover, COUNT(DISTINCT reg_code) AS companies,
        COUNT(DISTINCT source_file) AS files
 FROM staged GROUP BY tax_year, tax_quarter""")
+
+REFRESH_HISTORY_COSTS_SQL = "WITH " + facts_per_run_sql(QUARTERLY_RUNS_CTE) + """,
+built AS (
+  SELECT run, run = min(run) OVER (PARTITION BY report_id, activity_code, revenue, reg_code,
+                                   report_year, period_end, tax_turnover) AS is_first
+  FROM facts_r)
+SELECT run AS run_at,
+       (SELECT COUNT(*) FROM activity_revenue_r x WHERE x.run = runs.run) AS activity_rows,
+       (SELECT COUNT(*) FROM report_header_r x WHERE x.run = runs.run) AS header_rows,
+       (SELECT COUNT(*) FROM tax_turnover_r x WHERE x.run = runs.run) AS tax_rows,
+       (SELECT COUNT(*) FROM built x WHERE x.run = runs.run AND is_first) AS facts_appended,
+       (SELECT COUNT(*) FROM built x WHERE x.run = runs.run AND NOT is_first) AS facts_already_stored
+FROM runs"""
+
+REPORT_YEAR_COMPLETENESS_SQL = "WITH " + facts_per_run_sql(QUARTERLY_RUNS_CTE) + """,
+years AS (SELECT run, report_year, COUNT(DISTINCT report_id) AS reports, SUM(revenue) AS revenue
+          FROM facts_r GROUP BY run, report_year)
+SELECT y.run AS run_at, y.report_year, y.reports, y.revenue,
+       CAST(y.revenue AS DOUBLE) / NULLIF(CAST(l.revenue AS DOUBLE), 0) AS revenue_share
+FROM years y LEFT JOIN years l
+  ON l.report_year IS NOT DISTINCT FROM y.report_year AND l.run = (SELECT max(run) FROM runs)"""
+
+WAREHOUSE_REBUILD_SQL = "WITH " + facts_per_run_sql(QUARTERLY_RUNS_CTE) + """
+SELECT report_id, activity_code, revenue, reg_code, report_year, period_end, tax_turnover,
+       bool_or(run = (SELECT max(run) FROM runs)) AS kept
+FROM facts_r GROUP BY ALL"""

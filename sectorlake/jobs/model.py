@@ -18,7 +18,7 @@ from sectorlake.jobs.star_sql import with_star
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
 from sectorlake.plans.star import StarView
-from sectorlake.plans.warehouse import StagingArea, Warehouse, append_facts, refresh
+from sectorlake.plans.warehouse import StagingArea, Warehouse, append_facts, refresh, remove_repeated_facts
 from sectorlake.session import new_run_dir
 from sectorlake.sources.lines import LineTables, delivery_audit as audit_deliveries
 
@@ -226,6 +226,27 @@ def fact_surrogate_ids(spark: SparkSession, tables_dir: str,
     return facts.select(load_no.alias("load_no"), *facts.columns)
 
 
+def fact_duplicate_removal(spark: SparkSession, tables_dir: str,
+                           cutoff: dt.datetime = FIRST_LOAD_CUTOFF) -> DataFrame:
+    """Clean a fact table that two loads filled without checks; the rows removed.
+
+    The loads see what those of ``fact_surrogate_ids`` see, but append every fact row.
+    Of equal rows the one with the lowest id stays.
+    """
+    lines = LineTables.read(spark, tables_dir)
+    warehouse = _fresh_warehouse(spark)
+    added = []
+    for as_of, inclusive in ((cutoff, False), (None, True)):
+        star = StarView(lines, as_of, inclusive)
+        staging = StagingArea(warehouse)
+        try:
+            added.append(append_facts(warehouse, staging, star.fact_rows, only_new=False))
+        finally:
+            staging.drop()
+    load_no = F.when(F.col("id") <= added[0], 1).otherwise(2).cast("int")
+    return remove_repeated_facts(warehouse).select(load_no.alias("load_no"), "id", "kept_id", *S.FACT_COLUMNS)
+
+
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refresh into an empty warehouse; returns the stored fact table."""
     warehouse = _fresh_warehouse(spark)

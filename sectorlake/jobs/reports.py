@@ -16,6 +16,7 @@ from sectorlake.jobs.star_sql import with_star
 from sectorlake.operators import nowcast as NC
 from sectorlake.plans import reports as R
 from sectorlake.plans.star import StarView
+from sectorlake.session import written
 
 
 def sector_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,3 +334,34 @@ SELECT reg_code, company_name, COUNT(*) AS years, min(coefficient) AS min_coeffi
        max(coefficient) AS max_coefficient, avg(coefficient) AS mean_coefficient,
        max(coefficient) - min(coefficient) AS spread
 FROM yearly WHERE coefficient IS NOT NULL GROUP BY reg_code, company_name""")
+
+
+def sector_quarterly_estimate(spark: SparkSession, tables_dir: str,
+                              base_years: Iterable[int] = R.DEFAULT_COEFFICIENT_YEARS) -> DataFrame:
+    """Each activity's revenue in the quarters after the last annual reports, estimated.
+
+    The facts of the base years are written once, as shares and coefficients both need them.
+    """
+    star = StarView.from_tables(spark, tables_dir)
+    facts = written(star.facts.filter(F.col("report_year").isin(list(base_years))), "base-years")
+    coefficients = R.conversion_coefficients_all(facts, star.dim_company, base_years)
+    return R.sector_quarterly_estimate(facts, coefficients, star.tax, base_years)
+
+
+SECTOR_QUARTERLY_ESTIMATE_SQL = with_star("""
+, base AS (SELECT * FROM facts WHERE report_year IN (2022, 2023)),
+coef AS (
+  SELECT reg_code, CAST(SUM(revenue) AS DOUBLE) AS whole,
+         CAST(SUM(tax) AS DOUBLE) / NULLIF(CAST(SUM(revenue) AS DOUBLE), 0) AS coefficient
+  FROM (SELECT reg_code, report_year, SUM(revenue) AS revenue, MAX(tax_turnover) AS tax
+        FROM base GROUP BY reg_code, report_year) GROUP BY reg_code),
+shares AS (
+  SELECT b.reg_code, b.activity_code, CAST(SUM(b.revenue) AS DOUBLE) / c.whole AS share, c.coefficient
+  FROM base b JOIN coef c ON c.reg_code = b.reg_code AND c.coefficient > 0
+  GROUP BY b.reg_code, b.activity_code, c.whole, c.coefficient HAVING SUM(b.revenue) IS NOT NULL),
+quarters AS (
+  SELECT reg_code, tax_year, tax_quarter, CAST(SUM(turnover) AS DOUBLE) AS turnover
+  FROM tax_turnover WHERE tax_year > 2023 GROUP BY ALL HAVING SUM(turnover) IS NOT NULL)
+SELECT s.activity_code, q.tax_year, q.tax_quarter,
+       SUM(q.turnover / s.coefficient * s.share) AS estimated_revenue, COUNT(*) AS companies
+FROM quarters q JOIN shares s ON s.reg_code = q.reg_code GROUP BY ALL""")

@@ -74,9 +74,16 @@ def keep_lowest_ids(facts: DataFrame) -> DataFrame:
                  .select("id", *FACT_COLUMNS))
 
 
-def duplicate_ids(facts: DataFrame) -> DataFrame:
-    """Ids of stored facts that repeat an earlier (lower-id) row; these are the rows to drop."""
-    return facts.select("id").join(keep_lowest_ids(facts).select("id"), "id", "left_anti")
+def repeated_facts(facts: DataFrame) -> DataFrame:
+    """Stored facts that repeat a row of lower id, with that row's id as ``kept_id``.
+
+    These are the rows to drop.
+    """
+    kept = keep_lowest_ids(facts).select(F.col("id").alias("kept_id"),
+                                         *[F.col(c).alias(f"_k_{c}") for c in FACT_COLUMNS])
+    same = _and_all([F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in FACT_COLUMNS])
+    return (facts.join(kept, same & (F.col("id") > F.col("kept_id")))
+                 .select("id", "kept_id", *FACT_COLUMNS))
 
 
 def _and_all(conds: list[Column]) -> Column:
@@ -93,9 +100,18 @@ def not_yet_stored(new_rows: DataFrame, stored: DataFrame,
     Null-safe equality still plans as an equi-join (sort-merge or hash), not a
     nested loop.
     """
-    right = stored.select(*[F.col(c).alias(f"_s_{c}") for c in columns])
+    return _join_equal(new_rows, stored, columns, "left_anti")
+
+
+def still_built(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Stored facts that are equal in the seven columns to a row of ``current``."""
+    return _join_equal(stored, current, FACT_COLUMNS, "left_semi")
+
+
+def _join_equal(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
+    right = others.select(*[F.col(c).alias(f"_s_{c}") for c in columns])
     cond = _and_all([F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in columns])
-    return new_rows.join(right, cond, "left_anti")
+    return rows.join(right, cond, how)
 
 
 def company_dimension(tax: DataFrame) -> DataFrame:

@@ -110,9 +110,12 @@ def tax_total_segments(tax_versions: DataFrame) -> DataFrame:
                    .filter(F.col("seg_start") < F.col("seg_end")))
 
 
-def facts_at_snapshots(activity_lines: DataFrame, report_lines: DataFrame,
-                       tax_lines: DataFrame, times: list[dt.datetime]) -> DataFrame:
-    """Every distinct fact row that a refresh at one of ``times`` would build."""
+def fact_intervals(activity_lines: DataFrame, report_lines: DataFrame,
+                   tax_lines: DataFrame, times: list[dt.datetime]) -> DataFrame:
+    """Fact rows with the snapshots [seen_from, seen_to) that build them.
+
+    A fact row can have several intervals, and they can overlap.
+    """
     times = sorted(set(times))
     act = versioned_lines(activity_lines, times)
     hdr = versioned_lines(report_lines, times)
@@ -137,7 +140,41 @@ def facts_at_snapshots(activity_lines: DataFrame, report_lines: DataFrame,
                         & (F.col("report_year") == F.col("t_year"))
                         & (F.col("seg_start") < F.col("hi")) & (F.col("lo") < F.col("seg_end")),
                         "left")
-    return joined.select(*FACT_COLUMNS).dropDuplicates(FACT_COLUMNS)
+    # Without tax lines of the company-year there is no segment: greatest and least skip NULLs.
+    return joined.select(*FACT_COLUMNS, F.greatest("lo", "seg_start").alias("seen_from"),
+                         F.least("hi", "seg_end").alias("seen_to"))
+
+
+def facts_at_snapshots(activity_lines: DataFrame, report_lines: DataFrame,
+                       tax_lines: DataFrame, times: list[dt.datetime]) -> DataFrame:
+    """Every distinct fact row that a refresh at one of ``times`` would build."""
+    rows = fact_intervals(activity_lines, report_lines, tax_lines, times)
+    return rows.select(*FACT_COLUMNS).dropDuplicates(FACT_COLUMNS)
+
+
+def interval_ends(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """Each interval as two changes: +1 at snapshot ``k`` = start, -1 at its end."""
+    ends = F.array(F.struct(F.col(start).alias("k"), F.lit(1).alias("change")),
+                   F.struct(F.col(end).alias("k"), F.lit(-1).alias("change")))
+    return rows.select(*keys, F.inline(ends))
+
+
+def presence_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """When each distinct key appears (+1) and disappears (-1), however often it occurs.
+
+    ``changes`` has rows of ``keys``, ``k`` and ``change``.  They are summed per key and
+    snapshot first, so a key repeated a million times has no more rows in the window than
+    there are snapshots.  ``is_first`` marks a key's first appearance.
+    """
+    per_point = changes.groupBy(*keys, "k").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy(*keys).orderBy("k")
+    here = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = per_point.select(*keys, "k", "change", here.alias("here"),
+                               (F.row_number().over(order) == 1).alias("is_first"))
+    before = F.col("here") - F.col("change")
+    return (counted.withColumn("change", F.when((before == 0) & (F.col("here") > 0), 1)
+                               .when((before > 0) & (F.col("here") == 0), -1))
+            .filter(F.col("change").isNotNull()).drop("here"))
 
 
 def company_dimension_at_snapshots(tax_lines: DataFrame, times: list[dt.datetime]) -> DataFrame:

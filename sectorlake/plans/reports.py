@@ -138,6 +138,29 @@ def revenue_estimate_from_tax(coefficients: DataFrame, annual_tax: DataFrame,
                        V.ratio("tax_turnover", "coefficient").alias("estimated_revenue")))
 
 
+def sector_quarterly_estimate(facts: DataFrame, coefficients: DataFrame, tax: DataFrame,
+                              base_years: Iterable[int] = DEFAULT_COEFFICIENT_YEARS) -> DataFrame:
+    """Revenue per activity in the quarters after the base years, from tax turnover.
+
+    A company's quarterly turnover, over its coefficient, is shared out to its activities
+    as its revenue of the base years was.
+    """
+    years = list(base_years)
+    known = (coefficients.filter(F.col("coefficient") > 0)
+             .select("reg_code", "coefficient", F.col("revenue").cast("double").alias("whole")))
+    shares = (facts.filter(F.col("report_year").isin(years)).groupBy("reg_code", "activity_code")
+              .agg(F.sum("revenue").cast("double").alias("part")).filter(F.col("part").isNotNull())
+              .join(known, "reg_code")
+              .select("reg_code", "activity_code",
+                      (F.col("part") / F.col("whole") / F.col("coefficient")).alias("factor")))
+    quarters = (tax.filter(F.col("tax_year") > max(years)).groupBy("reg_code", "tax_year", "tax_quarter")
+                .agg(F.sum("turnover").cast("double").alias("turnover"))
+                .filter(F.col("turnover").isNotNull()))
+    return (quarters.join(shares, "reg_code").groupBy("activity_code", "tax_year", "tax_quarter")
+            .agg(F.sum(F.col("turnover") * F.col("factor")).alias("estimated_revenue"),
+                 F.count(F.lit(1)).alias("companies")))
+
+
 def nace_trend(facts: DataFrame) -> DataFrame:
     """Revenue per NACE class and report year, with the number of activity codes."""
     return (facts.withColumn("nace_code", V.nace_code("activity_code"))

@@ -25,7 +25,7 @@ from sectorlake import schemas as S
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
 from sectorlake.session import (delete_path, list_dirs, list_files, path_exists, read_text,
-                                write_text)
+                                write_text, written)
 from sectorlake.functions import values as V
 from sectorlake.sources.lines import LineTables, current_deliveries
 
@@ -40,7 +40,22 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of a table: its latest complete replacement, or the first one."""
+        versions = f"{self.root}/_replaced/{name}"
+        complete = [v for v in list_dirs(self.spark, versions)
+                    if path_exists(self.spark, f"{versions}/{v}/_SUCCESS")]
+        return f"{versions}/{max(complete)}" if complete else f"{self.root}/{name}"
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Replace a table's rows; ``df`` may read the table.
+
+        The rows go to a new folder, which counts from the moment Spark has written it
+        whole: a stop before leaves the table as it was.  The former folder stays, for
+        those who still read it.
+        """
+        versions = f"{self.root}/_replaced/{name}"
+        number = max(map(int, list_dirs(self.spark, versions)), default=0) + 1
+        self._writer(self._typed(name, df), name).parquet(f"{versions}/{number:08d}")
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
@@ -60,9 +75,11 @@ class Warehouse:
         return df.select(*schema.fieldNames())
 
     def append(self, name: str, df: DataFrame) -> None:
-        schema = S.WAREHOUSE_TABLES[name]
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        self._writer(typed, name).mode("append").parquet(self.path(name))
+        self._writer(self._typed(name, df), name).mode("append").parquet(self.path(name))
+
+    @staticmethod
+    def _typed(name: str, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in S.WAREHOUSE_TABLES[name].fields])
 
     def _writer(self, df: DataFrame, name: str):
         writer = df.write
@@ -180,16 +197,18 @@ def load_dimensions(warehouse: Warehouse, staged: Staged) -> None:
         warehouse.append(name, rows.join(stored, key, "left_anti"))
 
 
-def append_facts(warehouse: Warehouse, staging: StagingArea, rows: DataFrame) -> int:
+def append_facts(warehouse: Warehouse, staging: StagingArea, rows: DataFrame,
+                 only_new: bool = True) -> int:
     """Append fact rows not yet stored, with ids after the stored maximum.
 
     The new rows are written to staging first so that their partitioning is
-    fixed while ids are derived; returns the number of rows appended.
+    fixed while ids are derived; returns the number of rows appended.  With
+    ``only_new`` false, all rows are appended, stored or not.
     """
     warehouse.create_if_absent("fact_turnover")
-    stored = warehouse.read("fact_turnover")
-    new = M.not_yet_stored(M.dedup_facts(rows), stored)
-    fresh = staging.write("fact_new", new)
+    if only_new:
+        rows = M.not_yet_stored(M.dedup_facts(rows), warehouse.read("fact_turnover"))
+    fresh = staging.write("fact_new", rows)
     start = warehouse.max_fact_id()
     with_ids = M.with_sequential_ids(fresh, start_after=start)
     warehouse.append("fact_turnover", with_ids)
@@ -316,3 +335,35 @@ def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
         if drop_staging:
             staging.drop()
     return added
+
+
+def rebuild(warehouse: Warehouse, lines: LineTables) -> None:
+    """Replace the stored facts by those of the current deliveries.
+
+    Refreshes only append, so a restated report or tax total leaves its former facts
+    stored, and sums count them twice.  A rebuild drops those.  Facts that stay keep
+    their ids, missing ones get new ids, and the dimensions are left as they are.
+    """
+    staging = StagingArea(warehouse)
+    consumed = ConsumedDeliveries(warehouse)
+    try:
+        staged = staging.stage(lines)
+        current = staging.write("fact_current", M.dedup_facts(
+            M.fact_rows(staged.activity, staged.header, staged.tax)))
+        stored = warehouse.read("fact_turnover")
+        fresh = staging.write("fact_new", M.not_yet_stored(current, stored))
+        start = warehouse.max_fact_id()
+        kept = M.still_built(stored, current)
+        warehouse.replace("fact_turnover", kept.unionByName(M.with_sequential_ids(fresh, start)))
+        warehouse.mark_ids(start + fresh.count())
+        consumed.record(current_deliveries(lines), consumed.latest()[1] + 1)
+    finally:
+        staging.drop()
+
+
+def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
+    """Drop stored facts that repeat a row of lower id; returns them with that id."""
+    stored = warehouse.read("fact_turnover")
+    repeated = written(M.repeated_facts(stored), "repeated-facts")
+    warehouse.replace("fact_turnover", stored.join(repeated.select("id"), "id", "left_anti"))
+    return repeated

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sectorlake.jobs import model as jobs
 from sectorlake.operators import model as M
 from sectorlake.plans.star import StarView
 from sectorlake.plans.warehouse import (StagingArea, Warehouse, changed_keys, load_dimensions,
-                                        refresh)
+                                        rebuild, refresh)
 from sectorlake.schemas import FACT_COLUMNS, FACT_TURNOVER
 from sectorlake.sources.lines import LineTables, current_deliveries
 
@@ -146,4 +147,35 @@ def test_keep_lowest_ids_and_rows_to_drop(spark):
     facts = spark.createDataFrame(rows, FACT_TURNOVER)
     kept = sorted(r.id for r in M.keep_lowest_ids(facts).collect())
     assert kept == [1, 2]
-    assert [r.id for r in M.duplicate_ids(facts).collect()] == [3]
+    assert [r.id for r in M.repeated_facts(facts).collect()] == [3]
+
+
+def test_rebuild_drops_superseded_facts(spark, small_dir):
+    lines = LineTables.read(spark, small_dir)
+    warehouse = _warehouse(spark)
+    refresh(warehouse, lines, as_of=dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc))
+    refresh(warehouse, lines)
+    before, dims = warehouse.read("fact_turnover").collect(), _tables(warehouse)
+    # What a stopped rebuild leaves, a folder without _SUCCESS, changes nothing.
+    (Path(warehouse.root) / "_replaced/fact_turnover/00000001").mkdir(parents=True)
+    assert _tables(warehouse) == dims
+    for _ in range(2):
+        rebuild(warehouse, lines)
+        after = warehouse.read("fact_turnover").collect()
+        assert sorted(tuple(r)[1:] for r in after) == sorted(map(tuple, StarView(lines).facts.collect()))
+        assert len({r.id for r in after}) == len(after) < len(before)
+        assert set(after) <= set(before)
+    assert {**_tables(warehouse), "fact_turnover": 0} == {**dims, "fact_turnover": 0}
+    assert refresh(warehouse, lines) == 0
+
+
+def test_repeated_facts_removed(spark, small_dir):
+    removed = jobs.fact_duplicate_removal(spark, small_dir).collect()
+    checked = jobs.fact_surrogate_ids(spark, small_dir).count()
+    lines = LineTables.read(spark, small_dir)
+    loaded = sum(StarView(lines, as_of, inclusive).fact_rows.count() for as_of, inclusive in (
+        (jobs.FIRST_LOAD_CUTOFF, False), (None, True)))
+    ids, kept = {r.id for r in removed}, {r.kept_id for r in removed}
+    assert len(removed) == len(ids) == loaded - checked
+    assert not ids & kept and all(r.kept_id < r.id for r in removed)
+    assert {r.load_no for r in removed} == {1, 2}
