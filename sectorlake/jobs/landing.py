@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorlake.plans.replay import replay_landed_refreshes
 from sectorlake.plans.warehouse import Staged, StagingArea, Warehouse, refresh_from
-from sectorlake.session import new_run_dir
+from sectorlake.session import new_run_dir, written
 from sectorlake.sources import landing as L
 from sectorlake.sources import portal as P
-from sectorlake.sources.fetch import fetch_files
+from sectorlake.sources.fetch import fetch_files, fetch_from_mirror
 from sectorlake.sources.lines import read_table
 
 
@@ -122,11 +123,41 @@ def workbook_sheet_cells(spark: SparkSession, tables_dir: str, sheet: str = "She
 def landing_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole refresh from the landed files into an empty warehouse; the fact table."""
     warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
-    landed = _landed(spark, tables_dir)
-    refresh_from(warehouse, lambda staging: stage_landed(staging, landed))
+    refresh_landed(warehouse, _landed(spark, tables_dir))
     return warehouse.read("fact_turnover")
 
 
+def refresh_landed(warehouse: Warehouse, landed: DataFrame) -> int:
+    """Refresh a lasting warehouse from landed files; returns the facts appended.
+
+    Stored rows never change, and the same files again change no table.
+    """
+    return refresh_from(warehouse, lambda staging: stage_landed(staging, landed))
+
+
+def landed_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarterly refresh from landed files, run over their history into one warehouse."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "replay"))
+    return replay_landed_refreshes(warehouse, _landed(spark, tables_dir), refresh_landed)
+
+
+def portal_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From portal pages to facts: find the links, take the files from the mirror, refresh."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    refresh_from_portal(warehouse, _pages(spark, tables_dir), read_table(spark, tables_dir, "mirror_files"))
+    return warehouse.read("fact_turnover")
+
+
+def refresh_from_portal(warehouse: Warehouse, pages: DataFrame, mirror: DataFrame) -> int:
+    """Land the files that the pages link to and refresh; returns the facts appended.
+
+    The failed addresses of the latest refresh are in the table ``failed_fetches``.
+    """
+    landed, failed = fetch_from_mirror(P.download_manifest(pages), mirror)
+    failed.write.mode("overwrite").parquet(warehouse.path("failed_fetches"))
+    return refresh_landed(warehouse, written(landed, "landed"))
+
+
 def register_index_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File links under the annual-report heading of every fetched register page."""
     return P.register_index_links(_pages(spark, tables_dir))

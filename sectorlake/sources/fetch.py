@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorlake.session import written
+
 FETCH_SCHEMA = ("url string, file_name string, fetched_at timestamp, http_status int, "
                 "content binary, error string")
 
@@ -67,3 +69,31 @@ def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch,
     tasks = partitions or 4 * manifest.sparkSession.sparkContext.defaultParallelism
     fetched = spread.repartition(tasks, "url").mapInPandas(per_batch, FETCH_SCHEMA)
     return fetched.select(F.xxhash64("url", "fetched_at").alias("file_id"), *fetched.columns)
+
+
+def fetch_from_mirror(manifest: DataFrame, mirror: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take the manifest's files from a table of stored answers instead of the web.
+
+    ``mirror`` has (mirror_id, url, http_status, content); the row with the largest
+    mirror_id answers for its address.  Returns the landed files and the failed
+    addresses.  Of several addresses that answer with a file of one name, the smallest
+    lands.  Only ids and statuses are shuffled; the bodies meet the few chosen ids.
+    """
+    answer = F.max(F.struct("mirror_id", "http_status", F.col("content").isNotNull().alias("has_body")))
+    answers = mirror.groupBy("url").agg(answer.alias("a")).select("url", "a.*")
+    asked = written(manifest.select("url", "file_name").distinct().join(answers, "url", "left"), "asked-addresses")
+    answered = F.coalesce((F.col("http_status") == 200) & F.col("has_body"), F.lit(False))
+    failed = asked.filter(~answered).select(
+        "url", "file_name", "http_status",
+        F.when(F.col("mirror_id").isNull(), "no answer").when(F.col("http_status") == 200, "no body")
+         .otherwise(F.concat(F.lit("HTTP "), F.coalesce(F.col("http_status").cast("string"), F.lit("unknown"))))
+         .alias("error"))
+    chosen = written(asked.filter(answered).groupBy("file_name")
+                     .agg(F.min(F.struct("url", "mirror_id")).alias("c"))
+                     .select("file_name", "c.mirror_id"), "chosen-addresses")
+    landed = mirror.join(chosen, "mirror_id").select(
+        # Two names can share an address, so its id alone wouldn't tell the files apart.
+        F.xxhash64("mirror_id", "file_name").alias("file_id"), "url", "file_name",
+        F.current_timestamp().alias("fetched_at"), "http_status", "content",
+        F.lit(None).cast("string").alias("error"))
+    return landed, failed
