@@ -114,7 +114,7 @@ def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
     nodes = sized(_children(start, 0, settings).select("node", "run", "doc_id", "tokens"), "0")
     found = [nodes.where(F.col("members") <= settings.small)]
     for level in range(1, settings.levels + 1):
-        large = nodes.where(F.col("members") > settings.small)
+        large = nodes.where(F.col("members") > settings.small).select("node", "run", "doc_id", "tokens", "members")
         if large.isEmpty():
             break
         children = sized(_children(large.withColumnRenamed("members", "before"), level, settings), str(level))

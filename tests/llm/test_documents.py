@@ -66,6 +66,15 @@ def test_near_duplicates_equal_brute_force(spark, small):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == linked(texts)
 
 
+def test_near_duplicates_of_texts_that_share_passages(spark):
+    # Each text has 4 of 12 passages, so buckets shrink to about a third at each split.
+    passages, rng = sentences(12, 12, [f"w{i}" for i in range(900)], 30), np.random.default_rng(13)
+    texts = [" ".join(passages[i] for i in rng.permutation(12)[:4]) for _ in range(300)]
+    texts += [f"{x} changed" for x in texts[:20]]
+    found = chosen_path.near_duplicates(spark, frame(spark, texts), chosen_path.Settings(small=3))
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == linked(texts)
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(0, 40, (600, 6))).astype(int).tolist()
