@@ -18,9 +18,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a toxicity score below one half."""
+    """Keep documents with a toxicity score below one half, or all if none has a label."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(spark, docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    if not model.examples:
+        return docs.select(*COLUMNS)
     scored = docs.select(*COLUMNS, toxicity.score(spark, model, "text").alias("toxicity"))
     return scored.where("toxicity < 0.5").select(*COLUMNS)
 

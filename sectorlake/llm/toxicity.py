@@ -39,11 +39,12 @@ class Settings:
 
 @dataclass(frozen=True)
 class Model:
-    """Non-zero weights, by feature."""
+    """Non-zero weights, by feature, and the number of examples they come from."""
 
     feature: np.ndarray
     weight: np.ndarray
     bias: float
+    examples: int
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], settings: Settings) -> Mode
             n[x] = grown
     w = weights(np.arange(bias + 1))
     used = np.flatnonzero(w[:-1])
-    return Model(used, w[used].astype(np.float32), float(w[-1]))
+    return Model(used, w[used].astype(np.float32), float(w[-1]), len(examples))
 
 
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame,
@@ -103,7 +104,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame,
         examples.sort(key=lambda x: x[0])
         model = fit_ftrl([x[1:] for x in examples], settings)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(model.feature, -1)), pa.array(np.append(model.weight, model.bias))],
+            [pa.array(np.append(model.feature, [-1, -2])),
+             pa.array(np.append(model.weight, [model.bias, model.examples]).astype(float))],
             ["feature", "weight"])
 
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
@@ -114,10 +116,10 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     rows = (chosen.select("text", "turn", "label").repartition(1)
             .mapInArrow(task, "feature long, weight double").toPandas())
     if not len(rows):
-        return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0)
-    last = rows["feature"] == -1
-    return Model(rows["feature"][~last].to_numpy(), rows["weight"][~last].to_numpy(np.float32),
-                 float(rows["weight"][last].iloc[0]))
+        return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, 0)
+    feature, weight = rows["feature"].to_numpy(), rows["weight"].to_numpy()
+    return Model(feature[feature >= 0], weight[feature >= 0].astype(np.float32),
+                 float(weight[feature == -1][0]), int(weight[feature == -2][0]))
 
 
 def score(spark: SparkSession, model: Model, text: Column | str) -> Column:
