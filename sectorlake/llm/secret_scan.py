@@ -37,6 +37,14 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", "[0-9a-f]{32,}"),
 )
+# A private key runs to its END line.  Where that is missing, it runs over the headers of an
+# encrypted key, long runs of base64 and lines of nothing else.  Line breaks may be escaped.
+# Possessive repeats keep the search of long texts from nesting.
+_KEY_BREAK = r"(?:\r?\n|(?:\\r)?\\n)"
+_KEY_TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_KEY_LINES = (rf"(?:{_KEY_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+              r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/]{40,}+={0,2}"
+              rf"|{_KEY_BREAK}[ \t]*+[A-Za-z0-9+/]++={{0,2}}(?![ \t]*+[^\s\\\"']))*+")
 # Published forms of tokens that services issue.
 MORE_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -44,7 +52,7 @@ MORE_RULES = (
     Rule("google", "AIza[0-9A-Za-z_-]{35}"),
     Rule("stripe", "[sr]k_live_[0-9A-Za-z]{16,}"),
     Rule("jwt", "eyJ[A-Za-z0-9_-]{8,}\\.[A-Za-z0-9_-]{8,}\\.[A-Za-z0-9_-]+"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})"),
 )
 RULES = BASE_RULES + MORE_RULES
 

@@ -109,6 +109,23 @@ def test_secrets_equal_plain_search(spark):
     assert "slack" in {x.kind for x in got[len(texts) - 1].secrets}
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Invented for the test; none of these is a key.
+    line = "MIIabc+/" * 8
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [f"{begin}\n{line}\n{line}\nab3=\n{end}", f"{begin}\r\n{line}\r\nab3=\r\n{end}",
+            f"{begin}\n{headers}{line}\nab3=\n{end}", f"{begin}\\n{line}\\nab3=\\n{end}", f"{begin} {line} ab3= {end}",
+            f"{begin}\n{line}\n{line}\nab3=", f"{begin}\n{headers}{line}\nab3=", f"{begin}\\n{line}\\nab3=",
+            f"{begin}\nshort1\nab3=", begin, f"{begin}\n" + f"{line}\n" * 20_000 + end]
+    texts = [f"before {key}\nand after it" for key in keys] + [f"{keys[0]}\nbetween them\n{keys[5]}", keys[5]]
+    found = secret_scan.scan(spark, frame(spark, texts))
+    masked = secret_scan.masked(F.col("text"), F.col("secrets"))
+    got = {r.doc_id: r.masked for r in found.select("doc_id", masked.alias("masked")).collect()}
+    assert [got[i] for i in range(len(texts))] == ["before [secret]\nand after it"] * len(keys) + [
+        "[secret]\nbetween them\n[secret]", "[secret]"]
+
+
 def test_required_strings():
     assert secret_scan.required("ab(cd|ef)g?h+") == [{"abcd", "abef", "abcdg", "abefg"}]
     assert secret_scan.required("[0-9a-f]{32,}") == []
