@@ -29,8 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each near-duplicate class."""
-    classes = chosen_path.near_duplicates(spark, docs).where("class_id = doc_id").select("doc_id")
-    return docs.join(classes, "doc_id", "left_semi").select(*COLUMNS)
+    return chosen_path.without_near_duplicates(spark, docs.select(*COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlake.llm.arrow_text import distinct, mix, slices, windows, words_of
@@ -71,7 +71,7 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
     """Per document with a word: a code of its set, and the sampled tokens."""
     count = settings.runs * settings.branches * (settings.levels + 1)
-    columns = "doc_id long, set_code long, tokens array<int>"
+    columns = "row_key long, doc_id long, set_code long, tokens array<int>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,14 +86,14 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
             flat = pa.array(lowest.astype(np.uint32).view(np.int32).ravel())
             tokens = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, count, dtype=np.int32)), flat)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text[first])), pa.array(sets.view(np.int64)), tokens],
-                ["doc_id", "set_code", "tokens"])
+                [*(batch.column(x).take(pa.array(text[first])) for x in ("row_key", "doc_id")),
+                 pa.array(sets.view(np.int64)), tokens], ["row_key", "doc_id", "set_code", "tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, columns)
+    return docs.select("row_key", "doc_id", "text").mapInArrow(sign, columns)
 
 
 def _children(rows: DataFrame, level: int, settings: Settings) -> DataFrame:
-    """Follow the tokens of a level from each node (node, run, doc_id, tokens)."""
+    """Follow the tokens of a level from each node (node, run, row_key, tokens)."""
     width = settings.branches * settings.runs
     branch = F.explode(F.sequence(F.lit(0), F.lit(settings.branches - 1)))
     at = F.lit(level * width) + F.col("run") * settings.branches + F.col("branch")
@@ -102,7 +102,7 @@ def _children(rows: DataFrame, level: int, settings: Settings) -> DataFrame:
 
 
 def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Buckets to compare: (node, doc_id, members)."""
+    """Buckets to compare: (node, row_key, members)."""
     def sized(rows: DataFrame, name: str) -> DataFrame:
         """Rows of nodes with two sets or more, with their number."""
         sizes = scratch.table(rows.groupBy("node").agg(F.count("*").alias("members"))
@@ -110,11 +110,11 @@ def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
         return scratch.table(rows.join(sizes, "node"), f"nodes-{name}")
 
     run = F.explode(F.sequence(F.lit(0), F.lit(settings.runs - 1)))
-    start = sets.select("doc_id", "tokens", F.lit(0).cast("long").alias("node"), run.alias("run"))
-    nodes = sized(_children(start, 0, settings).select("node", "run", "doc_id", "tokens"), "0")
+    start = sets.select("row_key", "tokens", F.lit(0).cast("long").alias("node"), run.alias("run"))
+    nodes = sized(_children(start, 0, settings).select("node", "run", "row_key", "tokens"), "0")
     found = [nodes.where(F.col("members") <= settings.small)]
     for level in range(1, settings.levels + 1):
-        large = nodes.where(F.col("members") > settings.small).select("node", "run", "doc_id", "tokens", "members")
+        large = nodes.where(F.col("members") > settings.small).select("node", "run", "row_key", "tokens", "members")
         if large.isEmpty():
             break
         children = sized(_children(large.withColumnRenamed("members", "before"), level, settings), str(level))
@@ -128,12 +128,12 @@ def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
             found.append(nodes.where(F.col("members") <= settings.small))
         else:
             found.append(nodes)
-    every = found[0].select("node", "doc_id", "members")
+    every = found[0].select("node", "row_key", "members")
     for rows in found[1:]:
-        every = every.union(rows.select("node", "doc_id", "members"))
+        every = every.union(rows.select("node", "row_key", "members"))
     # Buckets with the same members are compared once.
-    kinds = every.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("sum"),
-                                      F.sum(F.xxhash64("doc_id", F.lit(1)) % (1 << 40)).alias("other"))
+    kinds = every.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("row_key") % (1 << 40)).alias("sum"),
+                                      F.sum(F.xxhash64("row_key", F.lit(1)) % (1 << 40)).alias("other"))
     kept = scratch.table(kinds.groupBy("n", "sum", "other").agg(F.min("node").alias("node")).select("node"), "kept")
     return scratch.table(every.join(kept, "node", "left_semi"), "leaves")
 
@@ -194,19 +194,19 @@ def _compare(block: tuple[int, int, int], rows: list[dict], threshold: float) ->
             table[i, [names[x] for x in row]] = 1
         links &= (table @ table.T) == 0
     weight = np.array([x["copies"] for x in rows])
-    ids = np.array([x["doc_id"] for x in rows])
+    ids = np.array([x["row_key"] for x in rows])
     linked = np.bincount(group, minlength=len(rows))[group] > 1
     key = mix(np.array([node & (2**64 - 1), left * 65536 + right], np.uint64))
     names_of = mix(ids[group].astype(np.uint64) + key[0] ^ key[1]).view(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[linked]), pa.array(names_of[linked]), pa.array((links @ weight)[linked])],
-        ["doc_id", "group", "links"])
+        ["row_key", "group", "links"])
 
 
 def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFrame:
-    """Compare all pairs of every bucket: (doc_id, group, links) of linked documents.
+    """Compare all pairs of every bucket: (row_key, group, links) of linked documents.
 
-    ``buckets`` has a row per document: doc_id, copies and its nodes with their sizes.
+    ``buckets`` has a row per document: row_key, copies and its nodes with their sizes.
     """
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -214,8 +214,8 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
             offsets = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(code.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("doc_id", "copies", "nodes")), lists],
-                ["doc_id", "copies", "nodes", "codes"])
+                [*(batch.column(x) for x in ("row_key", "copies", "nodes")), lists],
+                ["row_key", "copies", "nodes", "codes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, rows = None, []
@@ -235,63 +235,81 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
             yield _compare(block, rows, settings.threshold)
 
     kinds = "array<struct<node:bigint,members:bigint>>"
-    sets = (docs.select("doc_id", "text").join(buckets, "doc_id")
-            .mapInArrow(codes, f"doc_id long, copies long, nodes {kinds}, codes array<int>"))
+    sets = (docs.select("row_key", "text").join(buckets, "row_key")
+            .mapInArrow(codes, f"row_key long, copies long, nodes {kinds}, codes array<int>"))
     parts = F.ceil(F.col("at.members") / settings.small)
     placed = (sets.withColumn("at", F.explode("nodes"))
-              .withColumn("side", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+              .withColumn("side", F.pmod(F.xxhash64("row_key"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))))
     return (placed.select(F.col("at.node").alias("node"), F.least("side", "other").alias("left"),
-                          F.greatest("side", "other").alias("right"), "side", "doc_id", "copies",
+                          F.greatest("side", "other").alias("right"), "side", "row_key", "copies",
                           F.col("nodes.node").alias("buckets"), "codes")
             .repartition("node", "left", "right").sortWithinPartitions("node", "left", "right")
-            .mapInArrow(compare, "doc_id long, group long, links long"))
+            .mapInArrow(compare, "row_key long, group long, links long"))
 
 
-def connected(scratch: Scratch, members: DataFrame) -> DataFrame:
-    """Lowest doc_id that each document (doc_id, group) is connected to through groups."""
-    labels = scratch.table(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "labels-0")
+def connected(scratch: Scratch, members: DataFrame, names: DataFrame) -> DataFrame:
+    """Lowest label that each document (row_key, group) is connected to through groups.
+
+    ``names`` has the label of each document itself (row_key, label).
+    """
+    labels = scratch.table(names.join(members.select("row_key").distinct(), "row_key"), "labels-0")
     turn, changed = 0, True
     while changed:
         turn += 1
-        groups = scratch.table(members.join(labels, "doc_id").groupBy("group")
+        groups = scratch.table(members.join(labels, "row_key").groupBy("group")
                                .agg(F.min("label").alias("label")), f"groups-{turn}")
-        new = scratch.table(members.join(groups, "group").groupBy("doc_id")
+        new = scratch.table(members.join(groups, "group").groupBy("row_key")
                             .agg(F.min("label").alias("label")), f"labels-{turn}")
-        changed = not new.join(labels, ["doc_id", "label"], "left_anti").isEmpty()
+        changed = not new.join(labels, ["row_key", "label"], "left_anti").isEmpty()
         labels = new
     return labels
 
 
+def classes(scratch: Scratch, rows: DataFrame, settings: Settings) -> DataFrame:
+    """Class and number of links of every row (row_key, doc_id, text).
+
+    Returns row_key, doc_id, first and n_links; ``first`` is the row with the lowest id of the
+    class, as (no_id, doc_id, row_key).  Rows without an id come last.
+    """
+    signed = scratch.table(signatures(rows, settings), "signed")
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row_key")
+    sets = scratch.table(signed.groupBy("set_code").agg(
+        F.min(own).alias("label"), F.count("*").alias("copies"), F.min_by("tokens", own).alias("tokens"))
+        .withColumn("row_key", F.col("label.row_key")), "sets")
+    found = leaves(scratch, sets.select("row_key", "tokens"), settings)
+    nodes = found.groupBy("row_key").agg(F.collect_set(F.struct("node", "members")).alias("nodes"))
+    buckets = nodes.join(sets.select("row_key", "copies"), "row_key")
+    links = scratch.table(compared(rows, scratch.table(buckets, "buckets"), settings), "links")
+    labels = connected(scratch, links.select("row_key", "group"), sets.select("row_key", "label"))
+    linked = labels.join(links.groupBy("row_key").agg(F.sum("links").alias("links")), "row_key")
+    of_sets = scratch.table(
+        sets.select("set_code", "row_key", "copies", F.col("label").alias("own"))
+        .join(linked, "row_key", "left").select(
+            "set_code", F.coalesce("label", "own").alias("first"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
+    per_row = signed.select("row_key", "set_code").join(of_sets, "set_code").drop("set_code")
+    return rows.select("row_key", "doc_id", own.alias("own")).join(per_row, "row_key", "left").select(
+        "row_key", "doc_id", F.coalesce("first", "own").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Class and number of links of every document (doc_id, text).
 
-    ``class_id`` is the lowest id among the documents connected by links, and
-    ``n_links`` counts the other documents that this one is linked to.  Case and
-    spacing don't matter.  Texts without a word, null ones too, have no links.  Ids
-    should be unique; other columns are ignored.
+    ``class_id`` is the lowest id among the documents connected by links, null if none
+    has an id, and ``n_links`` counts the other documents that this one is linked to.
+    Case and spacing don't matter.  Texts without a word, null ones too, have no links.
+    Repeated rows are documents of their own; other columns are ignored.
     """
     scratch = Scratch(spark, "near-duplicates")
-    signed = scratch.table(signatures(docs, settings), "signed")
-    sets = scratch.table(signed.groupBy("set_code").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies"),
-        F.min_by("tokens", "doc_id").alias("tokens")), "sets")
-    found = leaves(scratch, sets.select(F.col("first").alias("doc_id"), "tokens"), settings)
-    nodes = found.groupBy("doc_id").agg(F.collect_set(F.struct("node", "members")).alias("nodes"))
-    buckets = nodes.join(sets.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
-    links = scratch.table(compared(docs, scratch.table(buckets, "buckets"), settings), "links")
-    labels = connected(scratch, links.select("doc_id", "group"))
-    linked = labels.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
-    classes = scratch.table(
-        sets.select("set_code", "first", "copies").join(linked.withColumnRenamed("doc_id", "first"), "first", "left"),
-        "classes")
-
-    def either(column: str, other: Column) -> Column:
-        return F.coalesce(F.col(column), other)
-
-    per_document = signed.select("doc_id", "set_code").join(classes, "set_code").select(
-        "doc_id", either("label", F.col("first")).alias("class_id"),
-        (either("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return docs.select("doc_id").join(per_document, "doc_id", "left").select(
-        "doc_id", either("class_id", F.col("doc_id")).alias("class_id"),
-        either("n_links", F.lit(0)).alias("n_links"))
+    rows = scratch.keyed(docs.select("doc_id", "text"), "documents")
+    class_id = F.when(~F.col("first.no_id"), F.col("first.doc_id"))
+    return classes(scratch, rows, settings).select("doc_id", class_id.alias("class_id"), "n_links")
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Keep one document (doc_id, text) of each class, with all columns: that of the lowest id."""
+    scratch = Scratch(spark, "near-duplicates")
+    rows = scratch.keyed(docs, "documents")
+    kept = classes(scratch, rows, settings).where("first.row_key = row_key").select("row_key")
+    return rows.join(kept, "row_key", "left_semi").drop("row_key")

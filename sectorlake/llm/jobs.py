@@ -69,7 +69,8 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of the base rules, their digest and all spans."""
-    found = secret_scan.scan(spark, table(spark, tables_dir, "documents")).select("doc_id", "secrets")
+    found = secret_scan.scan(spark, table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "secrets")
 
     def number(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")

@@ -106,15 +106,15 @@ def trigrams(text: str) -> set[str]:
 
 
 def postings(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Inverted index (trigram, doc_id) of the trigrams that the rules ask for."""
+    """Inverted index (trigram, row_key) of the trigrams that the rules ask for."""
     wanted = sorted({t for rule in rules for group in required(rule.pattern) for x in group for t in trigrams(x)})
-    lower = docs.select("doc_id", F.lower("text").alias("lower"))
+    lower = docs.select("row_key", F.lower("text").alias("lower"))
     present = F.array_compact(F.array(*[F.when(F.col("lower").contains(t), F.lit(t)) for t in wanted]))
-    return lower.select(F.explode(present).alias("trigram"), "doc_id")
+    return lower.select(F.explode(present).alias("trigram"), "row_key")
 
 
 def candidates(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Documents (doc_id, kinds) and the rules whose trigrams they have."""
+    """Documents (row_key, kinds) and the rules whose trigrams they have."""
     def has(group: set[str]) -> Column:
         options = [F.forall(F.array(*map(F.lit, sorted(trigrams(x)))), lambda t: F.array_contains("trigrams", t))
                    for x in sorted(group)]
@@ -125,8 +125,8 @@ def candidates(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         if groups := required(rule.pattern):
             needs = F.forall(F.array(*map(has, groups)), lambda x: x)
             kinds.append(F.when(needs, F.lit(rule.kind)))
-    lists = index.groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
-    return (lists.select("doc_id", F.array_compact(F.array(*kinds)).alias("kinds"))
+    lists = index.groupBy("row_key").agg(F.collect_set("trigram").alias("trigrams"))
+    return (lists.select("row_key", F.array_compact(F.array(*kinds)).alias("kinds"))
             .where(F.size("kinds") > 0))
 
 
@@ -152,12 +152,14 @@ def spans(text: Column, rule: Rule, place: int) -> Column:
 
 
 def scan(spark: SparkSession, docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets`` to documents (doc_id, text): all matches by start, then rule.
+    """Add ``secrets`` to documents (text): all matches by start, then rule.
 
-    A null or empty text has none.  Ids should be unique.
+    A null or empty text has none.  Other columns are kept; ids may be null or repeated.
     """
-    index = Scratch(spark, "secrets").table(postings(docs, rules), "postings")
-    chosen = candidates(index, rules).select(F.col("doc_id").alias("candidate_id"), F.col("kinds").alias("rule_kinds"))
+    scratch = Scratch(spark, "secrets")
+    rows = scratch.keyed(docs, "documents")
+    index = scratch.table(postings(rows, rules), "postings")
+    chosen = candidates(index, rules).withColumnRenamed("kinds", "rule_kinds")
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<struct<start:bigint,place:int,end:bigint,kind:string>>")
     found = []
@@ -166,8 +168,8 @@ def scan(spark: SparkSession, docs: DataFrame, rules: Sequence[Rule] = RULES) ->
             found.append(F.when(F.array_contains("rule_kinds", rule.kind), spans(text, rule, place)).otherwise(none))
         else:
             found.append(F.when(text.rlike(rule.pattern), spans(text, rule, place)).otherwise(none))
-    joined = docs.join(chosen, docs["doc_id"] == chosen["candidate_id"], "left")
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("candidate_id", "rule_kinds")
+    joined = rows.join(chosen, "row_key", "left")
+    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("row_key", "rule_kinds")
 
 
 def listed(found: Column) -> Column:

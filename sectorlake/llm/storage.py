@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorlake.session import new_run_dir
 
@@ -23,3 +24,10 @@ class Scratch:
         target = f"{self.path}/{name}"
         rows.write.parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
+
+    def keyed(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write the rows with ``row_key``, a number that no other row has.
+
+        Joins on it also hold for rows that are repeated or have no id.
+        """
+        return self.table(rows.withColumn("row_key", F.monotonically_increasing_id()), name)

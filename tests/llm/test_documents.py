@@ -75,6 +75,14 @@ def test_near_duplicates_of_texts_that_share_passages(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == linked(texts)
 
 
+def test_near_duplicates_of_rows_without_an_own_id(spark):
+    one, two, three = sentences(14, 3, [f"w{i}" for i in range(500)], 60)
+    rows = [(None, one), (5, one), (5, one), (3, f"{one} more"), (None, two), (None, two), (8, three), (8, three), (None, "")]
+    found = chosen_path.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter(
+        [(None, 3, 3), (5, 3, 3), (5, 3, 3), (3, 3, 3), (None, None, 1), (None, None, 1), (8, 8, 1), (8, 8, 1), (None, None, 0)])
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(0, 40, (600, 6))).astype(int).tolist()
@@ -109,6 +117,14 @@ def test_secrets_equal_plain_search(spark):
     assert "slack" in {x.kind for x in got[len(texts) - 1].secrets}
 
 
+def test_secrets_of_rows_without_an_own_id(spark):
+    rows = [(None, "password=abcdefgh1"), (None, "nothing"), (4, "AKIA" + "A1" * 8), (4, "AKIA" + "A1" * 8), (4, "none")]
+    found = secret_scan.scan(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    got = Counter((r.doc_id, r.text, tuple(x.kind for x in r.secrets)) for r in found.collect())
+    kinds = [("assign",), (), ("access",), ("access",), ()]
+    assert got == Counter((*row, kind) for row, kind in zip(rows, kinds, strict=True))
+
+
 def test_private_keys_are_masked_whole(spark):
     # Invented for the test; none of these is a key.
     line = "MIIabc+/" * 8
