@@ -237,28 +237,29 @@ def run(network: Network, units: np.ndarray, sizes: np.ndarray, learn: bool) ->
         dealt[lane].append(doc)
         heapq.heappush(loads, (load + int(sizes[doc]), lane))
     order = [lane for _, lane in sorted(loads, reverse=True)]
-    length = max((load for load, _ in loads), default=0)
-    wanted = np.full((length, lanes), -1, np.int16)
-    document = np.zeros((length, lanes), np.int32)
-    begins = np.zeros((length, lanes), bool)
-    filled = np.zeros(lanes, int)
-    for column, lane in enumerate(order):
-        for doc in dealt[lane]:
-            at = slice(filled[column], filled[column] + sizes[doc])
-            wanted[at, column] = units[starts[doc]:starts[doc] + sizes[doc]]
-            document[at, column], begins[at.start, column] = doc, True
-            filled[column] = at.stop
+    # All units in the order of reading, lane by lane; windows are cut from these.
+    turns = np.array([doc for lane in order for doc in dealt[lane]], np.int32)
+    document = np.repeat(turns, sizes[turns])
+    first = np.cumsum(sizes[turns]) - sizes[turns]
+    wanted = units[np.arange(len(document)) + np.repeat(starts[turns] - first, sizes[turns])]
+    begins = np.zeros(len(document), bool)
+    begins[first] = True
     # The unit before a document's first is that of an end.
-    last = np.where(begins, s.words - 1, np.vstack([wanted[:1], wanted[:-1]])).clip(0)
+    last = np.where(begins, np.int16(s.words - 1), np.roll(wanted, 1))
+    filled = np.array(sorted((load for load, _ in loads), reverse=True), int)
+    lane_start = np.cumsum(filled) - filled
     state, sums = np.zeros((lanes, s.hidden), np.float32), np.zeros(len(sizes))
-    for at in range(0, length, s.window):
-        part, live = slice(at, at + s.window), int(np.count_nonzero(filled > at))
-        found, new = network.window(last[part, :live], begins[part, :live], wanted[part, :live].astype(int),
+    for at in range(0, int(filled.max(initial=0)), s.window):
+        live = int(np.count_nonzero(filled > at))
+        step = np.arange(at, min(at + s.window, filled[0]))[:, None]
+        inside = step < filled[:live]
+        place = np.where(inside, lane_start[:live] + step, 0)
+        found, new = network.window(last[place], begins[place] & inside, np.where(inside, wanted[place], -1).astype(int),
                                     state[:live], learn)
         state[:live] = new
-        sums += np.bincount(document[part, :live].ravel(), found.ravel(), len(sizes))
+        sums += np.bincount(document[place[inside]], found[inside], len(sizes))
         if learn:
-            network.step(int(np.count_nonzero(wanted[part, :live] >= 0)))
+            network.step(int(np.count_nonzero(inside)))
     return sums / np.log(10)
 
 

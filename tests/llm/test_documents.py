@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -249,6 +250,19 @@ def test_language_model_scores(spark):
     assert sum(r.score for r in cyclic) > 0.7 * sum(r.base_score for r in cyclic)
 
 
+def test_memory_of_a_long_text_among_short_ones():
+    settings = gated_lm.Settings(words=24, shared=8, classes=4, hidden=8, lanes=512, window=32)
+    sizes = np.array([20_000, *[5] * 600])
+    units = np.random.default_rng(15).integers(0, 32, sizes.sum()).astype(np.int16)
+    tracemalloc.start()
+    scores = gated_lm.run(gated_lm.Network(settings), units, sizes, learn=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    alone = gated_lm.run(gated_lm.Network(settings), units[-5:], sizes[-1:], learn=False)
+    assert scores[-1] == pytest.approx(alone[0], rel=1e-4)
+
+
 def test_slopes_equal_differences():
     rng = np.random.default_rng(11)
     network = gated_lm.Network(SMALL)
