@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlake.llm.arrow_text import distinct, mix, slices, windows, words_of
+from sectorlake.llm.spread import joined_by_hot_key, probably_in
 from sectorlake.llm.storage import Scratch
 
 
@@ -92,32 +93,34 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
     return docs.select("row_key", "doc_id", "text").mapInArrow(sign, columns)
 
 
-def _children(rows: DataFrame, level: int, settings: Settings) -> DataFrame:
-    """Follow the tokens of a level from each node (node, run, row_key, tokens)."""
+def _children(rows: DataFrame, sets: DataFrame, level: int, settings: Settings) -> DataFrame:
+    """Follow the tokens of a level from each node (node, run, row_key)."""
     width = settings.branches * settings.runs
     branch = F.explode(F.sequence(F.lit(0), F.lit(settings.branches - 1)))
     at = F.lit(level * width) + F.col("run") * settings.branches + F.col("branch")
-    return (rows.withColumnRenamed("node", "parent").withColumn("branch", branch)
-            .withColumn("node", F.xxhash64("parent", "run", "branch", F.get("tokens", at))))
+    return (rows.join(sets, "row_key").withColumnRenamed("node", "parent").withColumn("branch", branch)
+            .withColumn("node", F.xxhash64("parent", "run", "branch", F.get("tokens", at))).drop("tokens", "branch"))
 
 
 def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Buckets to compare: (node, row_key, members)."""
+    """Buckets to compare (node, row_key, members), from sets (row_key, tokens)."""
     def sized(rows: DataFrame, name: str) -> DataFrame:
         """Rows of nodes with two sets or more, with their number."""
         sizes = scratch.table(rows.groupBy("node").agg(F.count("*").alias("members"))
                               .where("members > 1"), f"sizes-{name}")
         return scratch.table(rows.join(sizes, "node"), f"nodes-{name}")
 
-    run = F.explode(F.sequence(F.lit(0), F.lit(settings.runs - 1)))
-    start = sets.select("row_key", "tokens", F.lit(0).cast("long").alias("node"), run.alias("run"))
-    nodes = sized(_children(start, 0, settings).select("node", "run", "row_key", "tokens"), "0")
+    width = settings.branches * settings.runs
+    starts = F.transform(F.slice("tokens", 1, width), lambda token, i: F.struct(
+        F.floor(i / settings.branches).cast("int").alias("run"),
+        F.xxhash64(F.lit(0).cast("long"), F.floor(i / settings.branches), i % settings.branches, token).alias("node")))
+    nodes = sized(sets.select("row_key", F.inline(starts)).select("node", "run", "row_key"), "0")
     found = [nodes.where(F.col("members") <= settings.small)]
     for level in range(1, settings.levels + 1):
-        large = nodes.where(F.col("members") > settings.small).select("node", "run", "row_key", "tokens", "members")
+        large = nodes.where(F.col("members") > settings.small).select("node", "run", "row_key", "members")
         if large.isEmpty():
             break
-        children = sized(_children(large.withColumnRenamed("members", "before"), level, settings), str(level))
+        children = sized(_children(large.withColumnRenamed("members", "before"), sets, level, settings), str(level))
         # Where half of the sets stay together, they are alike and splitting is no use.
         alike = scratch.table(
             children.groupBy("parent").agg(F.max(F.col("members") / F.col("before")).alias("part"))
@@ -235,7 +238,7 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
             yield _compare(block, rows, settings.threshold)
 
     kinds = "array<struct<node:bigint,members:bigint>>"
-    sets = (docs.select("row_key", "text").join(buckets, "row_key")
+    sets = (probably_in(docs.select("row_key", "text"), buckets, "row_key").join(buckets, "row_key")
             .mapInArrow(codes, f"row_key long, copies long, nodes {kinds}, codes array<int>"))
     parts = F.ceil(F.col("at.members") / settings.small)
     placed = (sets.withColumn("at", F.explode("nodes"))
@@ -279,8 +282,9 @@ def classes(scratch: Scratch, rows: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("row_key", F.col("label.row_key")), "sets")
     found = leaves(scratch, sets.select("row_key", "tokens"), settings)
     nodes = found.groupBy("row_key").agg(F.collect_set(F.struct("node", "members")).alias("nodes"))
-    buckets = nodes.join(sets.select("row_key", "copies"), "row_key")
-    links = scratch.table(compared(rows, scratch.table(buckets, "buckets"), settings), "links")
+    buckets = scratch.table(nodes.join(sets.select("row_key", "copies"), "row_key"), "buckets")
+    scratch.keep("documents", "signed", "sets", "buckets")
+    links = scratch.table(compared(rows, buckets, settings), "links")
     labels = connected(scratch, links.select("row_key", "group"), sets.select("row_key", "label"))
     linked = labels.join(links.groupBy("row_key").agg(F.sum("links").alias("links")), "row_key")
     of_sets = scratch.table(
@@ -288,9 +292,12 @@ def classes(scratch: Scratch, rows: DataFrame, settings: Settings) -> DataFrame:
         .join(linked, "row_key", "left").select(
             "set_code", F.coalesce("label", "own").alias("first"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
-    per_row = signed.select("row_key", "set_code").join(of_sets, "set_code").drop("set_code")
-    return rows.select("row_key", "doc_id", own.alias("own")).join(per_row, "row_key", "left").select(
-        "row_key", "doc_id", F.coalesce("first", "own").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    per_row = joined_by_hot_key(signed.select("row_key", "set_code"), of_sets, "set_code", "row_key").drop("set_code")
+    found = scratch.table(rows.select("row_key", "doc_id", own.alias("own")).join(per_row, "row_key", "left").select(
+        "row_key", "doc_id", F.coalesce("first", "own").alias("first"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links")), "found")
+    scratch.keep("documents", "found")
+    return found
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -304,7 +311,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, settings: Settings = S
     scratch = Scratch(spark, "near-duplicates")
     rows = scratch.keyed(docs.select("doc_id", "text"), "documents")
     class_id = F.when(~F.col("first.no_id"), F.col("first.doc_id"))
-    return classes(scratch, rows, settings).select("doc_id", class_id.alias("class_id"), "n_links")
+    found = classes(scratch, rows, settings)
+    scratch.keep("found")
+    return found.select("doc_id", class_id.alias("class_id"), "n_links")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -30,3 +30,20 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     return (rows.withColumn("row_before", F.monotonically_increasing_id())
             .repartitionByRange(*kept).sortWithinPartitions(*kept).drop("row_before")
             .withColumn("part", F.spark_partition_id()))
+
+
+def probably_in(rows: DataFrame, keys: DataFrame, key: str, most_bits: int = 1 << 27) -> DataFrame:
+    """Drop most rows whose ``key`` is not among ``keys``, without a shuffle; keep all others.
+
+    A set of bits, 16 or more for each key, goes to all tasks.  It has 16 MB at most: with more than
+    8 million keys it fills up, and more rows stay that a later join drops.
+    """
+    bits = min(most_bits, max(1 << 15, 1 << (16 * keys.count()).bit_length()))
+    place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    marks = keys.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.pmod(at, F.lit(8)).cast("int")
+    found = rows.withColumn("block", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "block")
+    return found.where(F.call_function("shiftright", byte, bit).bitwiseAND(1) == 1).select(*rows.columns)
