@@ -20,14 +20,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorlake.llm.arrow_text import distinct, mix, slices, windows, words_of
-from sectorlake.llm.spread import joined_by_hot_key, probably_in
+from sectorlake.llm.spread import joined_by_hot_key, marked, without
 from sectorlake.llm.storage import Scratch
 
 
+SLICE_BYTES = 1 << 20
+
+
 @dataclass(frozen=True)
 class Settings:
     """Similarity of links and how candidates are found.
@@ -72,23 +75,25 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
     """Per document with a word: a code of its set, and the sampled tokens."""
     count = settings.runs * settings.branches * (settings.levels + 1)
-    columns = "row_key long, doc_id long, set_code long, tokens array<int>"
+    columns = "row_key long, doc_id long, set_code long, size int, tokens array<int>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             code, text = shingles(batch.column("text"), settings.words)
             if not len(code):
                 continue
             first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
             mixed = mix(code + np.uint64(1))
-            sets = np.add.reduceat(mixed, first) ^ mix(np.diff(np.r_[first, len(text)]).astype(np.uint64))
+            sizes = np.diff(np.r_[first, len(text)])
+            sets = np.add.reduceat(mixed, first) ^ mix(sizes.astype(np.uint64))
             lowest = np.stack([np.minimum.reduceat((mixed * seed) >> np.uint64(32), first) for seed in seeds], 1)
             flat = pa.array(lowest.astype(np.uint32).view(np.int32).ravel())
             tokens = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, count, dtype=np.int32)), flat)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x).take(pa.array(text[first])) for x in ("row_key", "doc_id")),
-                 pa.array(sets.view(np.int64)), tokens], ["row_key", "doc_id", "set_code", "tokens"])
+                 pa.array(sets.view(np.int64)), pa.array(sizes.astype(np.int32)), tokens],
+                ["row_key", "doc_id", "set_code", "size", "tokens"])
 
     return docs.select("row_key", "doc_id", "text").mapInArrow(sign, columns)
 
@@ -98,12 +103,12 @@ def _children(rows: DataFrame, sets: DataFrame, level: int, settings: Settings)
     width = settings.branches * settings.runs
     branch = F.explode(F.sequence(F.lit(0), F.lit(settings.branches - 1)))
     at = F.lit(level * width) + F.col("run") * settings.branches + F.col("branch")
-    return (rows.join(sets, "row_key").withColumnRenamed("node", "parent").withColumn("branch", branch)
+    return (rows.join(sets.select("row_key", "tokens"), "row_key").withColumnRenamed("node", "parent").withColumn("branch", branch)
             .withColumn("node", F.xxhash64("parent", "run", "branch", F.get("tokens", at))).drop("tokens", "branch"))
 
 
 def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Buckets to compare (node, row_key, members), from sets (row_key, tokens)."""
+    """Buckets to compare (node, row_key, members), from sets (row_key, tokens, size)."""
     def sized(rows: DataFrame, name: str) -> DataFrame:
         """Rows of nodes with two sets or more, with their number."""
         sizes = scratch.table(rows.groupBy("node").agg(F.count("*").alias("members"))
@@ -134,6 +139,14 @@ def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
     every = found[0].select("node", "row_key", "members")
     for rows in found[1:]:
         every = every.union(rows.select("node", "row_key", "members"))
+    # A set whose size is far from that of all others in a small bucket is similar to none there.
+    by_size = Window.partitionBy("node").orderBy("size")
+    least = settings.threshold * F.col("size") - 1e-3
+    few = every.where(F.col("members") <= settings.small).join(sets.select("row_key", "size"), "row_key")
+    near = few.withColumn("below", F.lag("size").over(by_size)).withColumn("above", F.lead("size").over(by_size)).where(
+        (F.col("below") >= least) | (F.col("size") >= settings.threshold * F.col("above") - 1e-3))
+    every = scratch.table(near.select("node", "row_key", "members").union(
+        every.where(F.col("members") > settings.small)), "near")
     # Buckets with the same members are compared once.
     kinds = every.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("row_key") % (1 << 40)).alias("sum"),
                                       F.sum(F.xxhash64("row_key", F.lit(1)) % (1 << 40)).alias("other"))
@@ -212,7 +225,7 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
     ``buckets`` has a row per document: row_key, copies and its nodes with their sizes.
     """
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             code, text = shingles(batch.column("text"), settings.words)
             offsets = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(code.astype(np.uint32).view(np.int32)))
@@ -238,7 +251,8 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
             yield _compare(block, rows, settings.threshold)
 
     kinds = "array<struct<node:bigint,members:bigint>>"
-    sets = (probably_in(docs.select("row_key", "text"), buckets, "row_key").join(buckets, "row_key")
+    texts = marked(docs.select("row_key", "text"), buckets, "row_key").where("maybe").drop("maybe")
+    sets = (texts.join(buckets, "row_key")
             .mapInArrow(codes, f"row_key long, copies long, nodes {kinds}, codes array<int>"))
     parts = F.ceil(F.col("at.members") / settings.small)
     placed = (sets.withColumn("at", F.explode("nodes"))
@@ -278,9 +292,9 @@ def classes(scratch: Scratch, rows: DataFrame, settings: Settings) -> DataFrame:
     signed = scratch.table(signatures(rows, settings), "signed")
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row_key")
     sets = scratch.table(signed.groupBy("set_code").agg(
-        F.min(own).alias("label"), F.count("*").alias("copies"), F.min_by("tokens", own).alias("tokens"))
+        F.min(own).alias("label"), F.count("*").alias("copies"), F.min_by("tokens", own).alias("tokens"), F.min("size").alias("size"))
         .withColumn("row_key", F.col("label.row_key")), "sets")
-    found = leaves(scratch, sets.select("row_key", "tokens"), settings)
+    found = leaves(scratch, sets.select("row_key", "tokens", "size"), settings)
     nodes = found.groupBy("row_key").agg(F.collect_set(F.struct("node", "members")).alias("nodes"))
     buckets = scratch.table(nodes.join(sets.select("row_key", "copies"), "row_key"), "buckets")
     scratch.keep("documents", "signed", "sets", "buckets")
@@ -320,5 +334,5 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, settings: Sett
     """Keep one document (doc_id, text) of each class, with all columns: that of the lowest id."""
     scratch = Scratch(spark, "near-duplicates")
     rows = scratch.keyed(docs, "documents")
-    kept = classes(scratch, rows, settings).where("first.row_key = row_key").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    dropped = classes(scratch, rows, settings).where("first.row_key != row_key").select("row_key")
+    return without(rows, dropped, "row_key").drop("row_key")

@@ -32,11 +32,11 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
             .withColumn("part", F.spark_partition_id()))
 
 
-def probably_in(rows: DataFrame, keys: DataFrame, key: str, most_bits: int = 1 << 27) -> DataFrame:
-    """Drop most rows whose ``key`` is not among ``keys``, without a shuffle; keep all others.
+def marked(rows: DataFrame, keys: DataFrame, key: str, most_bits: int = 1 << 27) -> DataFrame:
+    """Add ``maybe``: false if ``key`` is surely not among ``keys``.  Needs no shuffle of ``rows``.
 
     A set of bits, 16 or more for each key, goes to all tasks.  It has 16 MB at most: with more than
-    8 million keys it fills up, and more rows stay that a later join drops.
+    8 million keys it fills up, and more rows are marked that a later join drops.
     """
     bits = min(most_bits, max(1 << 15, 1 << (16 * keys.count()).bit_length()))
     place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
@@ -44,6 +44,13 @@ def probably_in(rows: DataFrame, keys: DataFrame, key: str, most_bits: int = 1 <
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.pmod(at, F.lit(8)).cast("int")
-    found = rows.withColumn("block", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "block")
-    return found.where(F.call_function("shiftright", byte, bit).bitwiseAND(1) == 1).select(*rows.columns)
+    bit = F.call_function("shiftright", byte, F.pmod(at, F.lit(8)).cast("int")).bitwiseAND(1)
+    return rows.withColumn("block", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "block", "left").select(
+        *rows.columns, F.coalesce(bit == 1, F.lit(False)).alias("maybe"))
+
+
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` is among ``keys``; of the others, few are shuffled."""
+    known = marked(rows, keys, key)
+    checked = known.where("maybe").join(keys.select(key), key, "left_anti")
+    return known.where("not maybe").select(*rows.columns).union(checked.select(*rows.columns))
