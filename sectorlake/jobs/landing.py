@@ -16,6 +16,7 @@ from sectorlake.plans.warehouse import Staged, StagingArea, Warehouse, refresh_f
 from sectorlake.session import new_run_dir, written
 from sectorlake.sources import landing as L
 from sectorlake.sources import portal as P
+from sectorlake.sources.csv_blocks import read_csv_files
 from sectorlake.sources.fetch import fetch_files, fetch_from_mirror
 from sectorlake.sources.lines import read_table
 
@@ -78,6 +79,26 @@ def stage_landed(staging: StagingArea, landed: DataFrame) -> Staged:
                   tax=staging.write("tax_turnover", L.typed_tax(decoded)))
 
 
+# Files of a folder by name, case-sensitive, and what they hold.
+CSV_FILES = {"activity": "*EMTAK*.csv", "header": "*yldandmed*.csv", "tax": "*tasutud_maksud*.csv"}
+
+
+def stage_csv_folder(staging: StagingArea, folder: str) -> Staged:
+    """Stage the extracted CSV files of a folder; a large file is read by many tasks."""
+    def rows(role: str) -> DataFrame:
+        return read_csv_files(staging.warehouse.spark, folder, CSV_FILES[role], role,
+                              lambda found, name: staging.write(name, found))
+
+    return Staged(activity=staging.write("activity_revenue", L.typed_activity(rows("activity"))),
+                  header=staging.write("report_header", L.typed_header(rows("header"))),
+                  tax=staging.write("tax_turnover", L.typed_tax(rows("tax"))))
+
+
+def refresh_csv_folder(warehouse: Warehouse, folder: str) -> int:
+    """Refresh a lasting warehouse from a folder of extracted CSV files; returns the facts appended."""
+    return refresh_from(warehouse, lambda staging: stage_csv_folder(staging, folder))
+
+
 def _ingest(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, Staged]:
     warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
     staging = StagingArea(warehouse)

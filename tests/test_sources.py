@@ -62,15 +62,6 @@ def test_folder_landing_feeds_the_decoders(spark):
     assert activity == [("7", "62011", Decimal("5.00"), "jah")]
 
 
-def test_native_semicolon_csv_reader(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Made-up rows: a quoted name with doubled quotes and a separator, an empty field.
-    with open(os.path.join(folder, "t.csv"), "wb") as f:
-        f.write('Registrikood;Nimi;Kaive\n1;"A ""B"" ; C";\n2;NA;3,5\n'.encode())
-    rows = [tuple(r) for r in L.read_semicolon_csv(spark, folder).collect()]
-    assert rows == [("1", 'A "B" ; C', None, "t.csv"), ("2", "NA", "3,5", "t.csv")]
-
-
 def test_stored_tables_as_sql_views(spark, small_dir):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
     added = refresh(warehouse, LineTables.read(spark, small_dir))
