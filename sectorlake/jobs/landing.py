@@ -19,6 +19,7 @@ from sectorlake.sources import portal as P
 from sectorlake.sources.csv_blocks import read_csv_files
 from sectorlake.sources.fetch import fetch_files, fetch_from_mirror
 from sectorlake.sources.lines import read_table
+from sectorlake.sources.sync import LandingArea, sync_from_mirror
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,6 +180,13 @@ def refresh_from_portal(warehouse: Warehouse, pages: DataFrame, mirror: DataFram
     return refresh_landed(warehouse, written(landed, "landed"))
 
 
+def landing_area_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land what is new or changed on the portal; what became of each linked file name."""
+    area = LandingArea(spark, new_run_dir(spark, "landing"), _landed(spark, tables_dir))
+    return sync_from_mirror(area, P.download_manifest(_pages(spark, tables_dir)),
+                            read_table(spark, tables_dir, "mirror_files"))
+
+
 def register_index_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File links under the annual-report heading of every fetched register page."""
     return P.register_index_links(_pages(spark, tables_dir))

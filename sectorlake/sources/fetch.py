@@ -8,6 +8,8 @@ used lazily.
 
 from __future__ import annotations
 
+import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -34,30 +36,52 @@ def http_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, bytes | Non
             return status, (body if status == 200 else None), None
     except urllib.error.HTTPError as exc:
         return exc.code, None, f"HTTP {exc.code} {exc.reason}"
-    except (urllib.error.URLError, OSError, ValueError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
+def patient(fetch: Fetcher, attempts: int = 4, wait: float = 1.0) -> Fetcher:
+    """Ask again after ``wait`` seconds, then twice that and so on, while an address may still answer.
+
+    That is after no answer at all, too many requests (429) or a fault of the server (5xx).
+    """
+    def ask(url: str) -> tuple[int | None, bytes | None, str | None]:
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(wait * 2 ** (attempt - 1))
+            status, body, error = fetch(url)
+            if status is not None and status != 429 and status < 500:
+                break
+        return status, body, error
+
+    return ask
+
+
 class FetchError(RuntimeError):
     """A manifest URL could not be fetched and ``on_error`` is 'raise'."""
 
 
-def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch,
-                partitions: int | None = None, on_error: str = "record") -> DataFrame:
+def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch, partitions: int | None = None,
+                on_error: str = "record", attempts: int = 1, pause: float = 0.0) -> DataFrame:
     """Fetch each (url, file_name) of ``manifest``; one row per URL.
 
     ``on_error='record'`` keeps a row with the status and error text for a
     failed URL; ``'raise'`` fails the job on the first failure.  The manifest
     is spread over ``partitions`` tasks (four per core if not given), each of which holds one
-    body at a time.  The result has the columns that the ingestion of landed files reads.
+    body at a time.  An address that doesn't answer is asked up to ``attempts`` times (see
+    ``patient``).  With a ``pause``, one task asks all addresses of a host, with so many seconds
+    between them.  The result has the columns that the ingestion of landed files reads.
     """
     if on_error not in ("record", "raise"):
         raise ValueError(f"on_error must be 'record' or 'raise', not {on_error!r}")
 
+    asked = patient(fetch, attempts)
+
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for url, name in zip(batch["url"], batch["file_name"]):
-                status, body, error = fetch(url)
+                status, body, error = asked(url)
+                time.sleep(pause)
                 if on_error == "raise" and (status != 200 or body is None):
                     raise FetchError(f"{url}: {error or status}")
                 yield pd.DataFrame({
@@ -67,7 +91,8 @@ def fetch_files(manifest: DataFrame, fetch: Fetcher = http_fetch,
     spread = manifest.select("url", "file_name").distinct()
     # An explicit number: addresses are so short that Spark would put them in one task.
     tasks = partitions or 4 * manifest.sparkSession.sparkContext.defaultParallelism
-    fetched = spread.repartition(tasks, "url").mapInPandas(per_batch, FETCH_SCHEMA)
+    host = F.regexp_extract("url", "^[^/]*//[^/]*", 0)
+    fetched = spread.repartition(tasks, host if pause else F.col("url")).mapInPandas(per_batch, FETCH_SCHEMA)
     return fetched.select(F.xxhash64("url", "fetched_at").alias("file_id"), *fetched.columns)
 
 

@@ -20,6 +20,9 @@ from pyspark.sql.window import Window
 LINE_TABLES = ("activity_lines", "report_lines", "tax_lines")
 DELIVERY_KEY = ["source_file", "loaded_at"]
 LINE_KEY = ["source_file", "loaded_at", "line_no"]
+# Columns that reports filter by.  Copies of a line agree in them, so they can be part of
+# its key; Spark then applies such a filter when it reads the lines, before it looks for copies.
+FILTER_COLUMNS = ["report_id", "emtak", "registrikood", "aruandeaast"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -62,7 +65,7 @@ def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
     # it, since that partitioning already clusters the full line key.
     return (seen.join(F.broadcast(latest), DELIVERY_KEY, "left_semi")
                 .repartition("source_file", "line_no")
-                .dropDuplicates(LINE_KEY))
+                .dropDuplicates([*LINE_KEY, *(x for x in FILTER_COLUMNS if x in lines.columns)]))
 
 
 def deliveries(lines: DataFrame, table_name: str) -> DataFrame:

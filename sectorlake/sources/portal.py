@@ -70,11 +70,20 @@ def tax_index_links(pages: DataFrame, container_id: str = TAX_CONTAINER_ID) -> D
             .select("page_id", "position", "href"))
 
 
+def resolved(base: str | None, href: str | None) -> str | None:
+    """The address that a link on a page leads to; a link that is no valid address stays as it is."""
+    if base is None or href is None:
+        return None
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
+
+
 @pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
     """RFC 3986 resolution of ``href`` against ``base`` (absolute, root-relative, '../')."""
-    return pd.Series([None if b is None or h is None else urljoin(b, h)
-                      for b, h in zip(base, href)], dtype=object)
+    return pd.Series([resolved(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def manifest_links(pages: DataFrame) -> DataFrame:
