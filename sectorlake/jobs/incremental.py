@@ -18,6 +18,7 @@ from sectorlake.plans.history import refresh_costs, year_completeness
 from sectorlake.plans.replay import (replay_company_dimension, replay_fact_refreshes,
                                      schedule_for)
 from sectorlake.plans.warehouse import StagingArea, Warehouse, append_facts, rebuild
+from sectorlake.plans.upkeep import FactLog, replay_upkeep
 from sectorlake.schemas import FACT_COLUMNS
 from sectorlake.session import new_run_dir
 from sectorlake.sources.lines import LineTables
@@ -32,6 +33,13 @@ def warehouse_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read("fact_turnover").select(*FACT_COLUMNS)
 
 
+def fact_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quarterly refresh adds to the facts and takes out of them, to follow the deliveries."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "upkeep"))
+    replay_upkeep(warehouse, LineTables.read(spark, tables_dir))
+    return FactLog(warehouse).changes().drop("id")
+
+
 def dim_company_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company dimension after the quarterly refresh replay (first run that saw a code wins)."""
     lines = LineTables.read(spark, tables_dir)
