@@ -59,6 +59,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Given in full: Spark would read a quarter label like "1" from a folder's name as a number.
+STAGED_SCHEMA = ("line_no long, reg_code string, company_name string, turnover decimal(18,2), county string, "
+                 "tax_year int, tax_quarter string, source_file string, delivered long, batch_id long")
+
+
 class TaxStagingStream:
     """Upsert of tax deliveries by source file, with per-quarter totals.
 
@@ -76,7 +81,7 @@ class TaxStagingStream:
 
     def _current(self) -> DataFrame:
         """Staged lines of each file's latest delivery, each line once."""
-        rows = self.spark.read.parquet(self.staged_path)
+        rows = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
         # One row per quarterly file, so it is safe to broadcast.
         latest = rows.groupBy("source_file").agg(F.max("delivered").alias("delivered"))
         return (rows.join(F.broadcast(latest), ["source_file", "delivered"], "left_semi")

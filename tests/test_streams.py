@@ -66,6 +66,15 @@ def test_tax_stream_upsert_and_totals_equal_batch(spark, small_dir):
     assert got == want
 
 
+def test_quarter_labels_that_are_numbers_stay_text(spark):
+    # A made-up delivery.
+    batch = spark.sql("""SELECT 'tasutud_maksud_2024_1_kvartal.csv' AS source_file, TIMESTAMP '2024-04-10' AS loaded_at,
+                         2L AS line_no, '7' AS registrikood, 'A' AS nimi, '1,5' AS kaive, 'Tartu' AS maakond""")
+    job = TaxStagingStream(spark, _scratch())
+    job.apply(batch, 0)
+    assert [(r.tax_year, r.tax_quarter, r.reg_code) for r in job.staged().collect()] == [(2024, "1", "7")]
+
+
 def test_landed_tax_stream_equals_tax_ingestion(spark, mid_dir):
     source = _scratch()
     _land_in_order(mid_dir, source, {"landed_files": "fetched_at"})
