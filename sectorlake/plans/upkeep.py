@@ -19,7 +19,7 @@ from sectorlake.functions import values as V
 from sectorlake.operators import model as M
 from sectorlake.operators import staging as ST
 from sectorlake.plans.replay import schedule_for
-from sectorlake.plans.warehouse import ConsumedDeliveries, StagingArea, Warehouse
+from sectorlake.plans.warehouse import ConsumedDeliveries, StagingArea, Warehouse, touched_lines
 from sectorlake.session import path_exists
 from sectorlake.sources.lines import DELIVERY_KEY, LineTables, current_deliveries
 
@@ -73,14 +73,8 @@ def touched_facts(staging: StagingArea, lines: LineTables, deliveries: DataFrame
     A report is touched by its own lines and by its company's tax lines of the year.  Only
     lines of touched reports and their companies are typed.
     """
-    current = lines.current(as_of)
-    reports, years = touched(lines, deliveries)
-    headers = current.report.withColumns({"reg_code": F.col("registrikood"), "tax_year": V.try_int("aruandeaast")})
-    of_years = headers.join(years, ["reg_code", "tax_year"], "left_semi").select("report_id")
-    reports = staging.write("touched_reports", reports.union(of_years).distinct())
-    own = current.report.join(reports, "report_id", "left_semi")
-    facts = M.fact_rows(ST.stage_activity(current.activity.join(reports, "report_id", "left_semi")), ST.stage_header(own),
-                        ST.stage_tax(current.tax.join(own.select("registrikood"), "registrikood", "left_semi")))
+    own, reports = touched_lines(staging, lines, *touched(lines, deliveries), as_of)
+    facts = M.fact_rows(ST.stage_activity(own.activity), ST.stage_header(own.report), ST.stage_tax(own.tax))
     return staging.write("fact_built", M.dedup_facts(facts)), reports
 
 

@@ -27,7 +27,7 @@ from sectorlake.operators import staging as ST
 from sectorlake.session import (delete_path, list_dirs, list_files, path_exists, read_text,
                                 write_text, written)
 from sectorlake.functions import values as V
-from sectorlake.sources.lines import LineTables, current_deliveries
+from sectorlake.sources.lines import LineTables, current_deliveries, latest_lines, without_copies
 
 PARTITION_COLUMNS = {"fact_turnover": ["report_year"]}
 
@@ -170,7 +170,10 @@ class StagingArea:
     def stage(self, lines: LineTables, as_of: dt.datetime | None = None,
               inclusive: bool = True) -> Staged:
         """Stage the lines current as of ``as_of`` (all lines when None)."""
-        current = lines.current(as_of, inclusive)
+        return self.stage_current(lines.current(as_of, inclusive))
+
+    def stage_current(self, current: LineTables) -> Staged:
+        """Type the given lines and write them as the three staging tables."""
         return Staged(
             activity=self.write("activity_revenue", ST.stage_activity(current.activity)),
             header=self.write("report_header", ST.stage_header(current.report)),
@@ -245,11 +248,13 @@ class ConsumedDeliveries:
     never rewritten; the latest partition tells the next refresh which
     deliveries are new since then.  A refresh that stops before recording
     leaves the previous record in place, so its rerun sees the same changes.
+    Refreshes of the facts alone have a record of their own (``with_dims``
+    false), as the dimensions still lack what those consumed.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, with_dims: bool = True):
         self.spark = warehouse.spark
-        self.path = f"{warehouse.root}/_consumed"
+        self.path = f"{warehouse.root}/_consumed{'' if with_dims else '_facts'}"
 
     def latest(self) -> tuple[DataFrame | None, int]:
         """The latest complete record and its number, found by listing (no Spark job)."""
@@ -265,6 +270,12 @@ class ConsumedDeliveries:
         deliveries.write.mode("ignore").parquet(f"{self.path}/refresh_no={number}")
 
 
+def same_deliveries(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two lists of deliveries are equal."""
+    key = ["table_name", "source_file", "loaded_at"]
+    return one.select(key).union(other.select(key)).groupBy(key).count().where("count = 1").isEmpty()
+
+
 def changed_keys(lines: LineTables, current: DataFrame,
                  previous: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reports and company-years whose facts may differ from the previous refresh's.
@@ -293,13 +304,27 @@ def changed_keys(lines: LineTables, current: DataFrame,
     return reports, company_years
 
 
-def restrict_to_keys(rows: DataFrame, reports: DataFrame, company_years: DataFrame) -> DataFrame:
-    """Fact rows of the given reports or company-years (duplicates removed later)."""
-    by_report = rows.join(reports, "report_id", "left_semi")
-    cy = company_years.select(F.col("reg_code").alias("_c_reg"), F.col("tax_year").alias("_c_year"))
-    by_company = rows.join(cy, (F.col("reg_code") == F.col("_c_reg"))
-                           & (F.col("report_year") == F.col("_c_year")), "left_semi")
-    return by_report.unionByName(by_company)
+def touched_lines(staging: StagingArea, lines: LineTables, reports: DataFrame, company_years: DataFrame,
+                  as_of: dt.datetime | None = None, inclusive: bool = True) -> tuple[LineTables, DataFrame]:
+    """The current lines that facts of the given reports and company-years are built from.
+
+    A company-year stands for the reports with its tax total.  The companies' tax lines of
+    all years are taken, since a new company's name comes from its earliest.  Returns the
+    lines and the reports.  The lines are chosen before copies are removed, so only the
+    chosen ones are shuffled.
+    """
+    activity, report, tax = (latest_lines(x, as_of, inclusive) for x in (lines.activity, lines.report, lines.tax))
+    years = staging.write("touched_years", company_years)
+    keyed = report.withColumns({"reg_code": F.col("registrikood"), "tax_year": V.try_int("aruandeaast")})
+    of_years = keyed.join(years, ["reg_code", "tax_year"], "left_semi").select("report_id")
+    reports = staging.write("touched_reports", reports.union(of_years).distinct())
+    headers = report.join(reports, "report_id", "left_semi")
+    companies = staging.write("touched_companies", headers.select(F.col("registrikood").alias("company"))
+                              .union(years.select("reg_code")).distinct())
+    # A line without a company code must reach the key check.
+    own = F.col("registrikood").eqNullSafe(F.col("company"))
+    chosen = activity.join(reports, "report_id", "left_semi"), headers, tax.join(companies, own, "left_semi")
+    return LineTables(*map(without_copies, chosen)), reports
 
 
 def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
@@ -310,26 +335,29 @@ def refresh(warehouse: Warehouse, lines: LineTables, drop_staging: bool = True,
 
     Stages the three extracts, validates keys and inserts new dimension rows
     (unless ``load_dims`` is false), appends new facts and drops staging.
-    With ``incremental`` (the default), facts are rebuilt only for reports
-    and company-years touched by deliveries that arrived since the last
-    completed refresh: every other fact was built by that refresh and is
-    stored already, so the result is the same as a full rebuild, and the
-    rebuilt rows are few enough for AQE to broadcast them against the stored
-    facts instead of reshuffling the whole fact table.  Returns the number of
-    facts appended.
+    With ``incremental`` (the default), only lines of reports and companies
+    touched by deliveries that arrived since the last completed refresh are
+    staged, and none if there are no such deliveries: every other row was
+    built by that refresh and is stored already, so the result is the same as
+    that of a full refresh.  The rebuilt rows are few enough for AQE to
+    broadcast them against the stored facts instead of reshuffling the whole
+    fact table.  Returns the number of facts appended.
     """
     staging = StagingArea(warehouse, run_id)
-    consumed = ConsumedDeliveries(warehouse)
+    consumed = ConsumedDeliveries(warehouse, load_dims)
+    current = written(current_deliveries(lines, as_of, inclusive), "deliveries")
+    previous, number = consumed.latest()
     try:
-        staged = staging.stage(lines, as_of, inclusive)
+        if incremental and previous is not None and warehouse.exists("fact_turnover"):
+            if same_deliveries(current, previous):
+                return 0
+            changed = changed_keys(lines, current, previous)
+            staged = staging.stage_current(touched_lines(staging, lines, *changed, as_of, inclusive)[0])
+        else:
+            staged = staging.stage(lines, as_of, inclusive)
         if load_dims:
             load_dimensions(warehouse, staged)
-        rows = M.fact_rows(staged.activity, staged.header, staged.tax)
-        current = current_deliveries(lines, as_of, inclusive)
-        previous, number = consumed.latest()
-        if incremental and previous is not None and warehouse.exists("fact_turnover"):
-            rows = restrict_to_keys(rows, *changed_keys(lines, current, previous))
-        added = append_facts(warehouse, staging, rows)
+        added = append_facts(warehouse, staging, M.fact_rows(staged.activity, staged.header, staged.tax))
         consumed.record(current, number + 1)
     finally:
         if drop_staging:
@@ -342,10 +370,10 @@ def rebuild(warehouse: Warehouse, lines: LineTables) -> None:
 
     Refreshes only append, so a restated report or tax total leaves its former facts
     stored, and sums count them twice.  A rebuild drops those.  Facts that stay keep
-    their ids, missing ones get new ids, and the dimensions are left as they are.
+    their ids, missing ones get new ids, and the dimensions are left as they are; the
+    next refresh adds what they lack.
     """
     staging = StagingArea(warehouse)
-    consumed = ConsumedDeliveries(warehouse)
     try:
         staged = staging.stage(lines)
         current = staging.write("fact_current", M.dedup_facts(
@@ -356,7 +384,6 @@ def rebuild(warehouse: Warehouse, lines: LineTables) -> None:
         kept = M.still_built(stored, current)
         warehouse.replace("fact_turnover", kept.unionByName(M.with_sequential_ids(fresh, start)))
         warehouse.mark_ids(start + fresh.count())
-        consumed.record(current_deliveries(lines), consumed.latest()[1] + 1)
     finally:
         staging.drop()
 

@@ -43,9 +43,9 @@ def _as_of_filter(lines: DataFrame, as_of: dt.datetime | Column | None,
     return lines.filter(cond)
 
 
-def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
-                  inclusive: bool = True) -> DataFrame:
-    """The lines of each file's latest delivery, each landed copy once.
+def latest_lines(lines: DataFrame, as_of: dt.datetime | None = None,
+                 inclusive: bool = True) -> DataFrame:
+    """The lines of each file's latest delivery, with all landed copies.
 
     ``as_of`` limits the view to deliveries landed by then (at or before it, or
     strictly before when ``inclusive`` is false), as a refresh run at that time
@@ -53,19 +53,31 @@ def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
 
     Plan: the latest deliveries are broadcast, so the lines aren't shuffled to find
     them.  There is one row per file name, and names differ only by kind and year or
-    quarter: a few hundred at most, however large the files are.  Copies are removed by an aggregate on the
-    line key (file, delivery, line number), which spreads even a file holding
-    a third of all lines over every partition.
+    quarter: a few hundred at most, however large the files are.
     """
     seen = _as_of_filter(lines, as_of, inclusive)
     latest = seen.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    return seen.join(F.broadcast(latest), DELIVERY_KEY, "left_semi")
+
+
+def without_copies(lines: DataFrame) -> DataFrame:
+    """Each landed line once.
+
+    Copies are removed by an aggregate on the line key (file, delivery, line number),
+    which spreads even a file holding a third of all lines over every partition.
+    """
     # Copies are rare, so a map-side partial de-duplication (a sort of every
     # line in the scan task) would not shrink the shuffle; hash-partitioning
     # by (file, line number) first leaves one exchange and de-duplicates after
     # it, since that partitioning already clusters the full line key.
-    return (seen.join(F.broadcast(latest), DELIVERY_KEY, "left_semi")
-                .repartition("source_file", "line_no")
-                .dropDuplicates([*LINE_KEY, *(x for x in FILTER_COLUMNS if x in lines.columns)]))
+    return (lines.repartition("source_file", "line_no")
+                 .dropDuplicates([*LINE_KEY, *(x for x in FILTER_COLUMNS if x in lines.columns)]))
+
+
+def current_lines(lines: DataFrame, as_of: dt.datetime | None = None,
+                  inclusive: bool = True) -> DataFrame:
+    """The lines of each file's latest delivery, each landed copy once."""
+    return without_copies(latest_lines(lines, as_of, inclusive))
 
 
 def deliveries(lines: DataFrame, table_name: str) -> DataFrame:

@@ -121,6 +121,39 @@ def test_incremental_refresh_rebuilds_only_changed_keys(spark, small_dir):
     assert _tables(incremental) == _tables(full)
 
 
+def test_refresh_without_new_deliveries_stages_nothing(spark, small_dir, monkeypatch):
+    warehouse, lines = _warehouse(spark), LineTables.read(spark, small_dir)
+    cutoff = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    refresh(warehouse, lines, as_of=cutoff)
+    staged, write = {}, StagingArea.write
+
+    def counted(self, name, df):
+        found = write(self, name, df)
+        staged[name] = found.count()
+        return found
+
+    monkeypatch.setattr(StagingArea, "write", counted)
+    assert refresh(warehouse, lines, as_of=cutoff) == 0 and not staged
+    # A late delivery of one made-up report stages that report and its company alone.
+    header = lines.report.limit(1).withColumns({
+        "source_file": F.lit("yldandmed_late.csv"), "report_id": F.lit("made-up"),
+        "loaded_at": F.lit(cutoff), "registrikood": F.lit("made-up company")})
+    activity = lines.activity.limit(1).withColumns({
+        "source_file": F.lit("EMTAK_late.csv"), "report_id": F.lit("made-up"), "loaded_at": F.lit(cutoff)})
+    more = LineTables(lines.activity.union(activity), lines.report.union(header), lines.tax)
+    assert refresh(warehouse, more, as_of=cutoff) == 1
+    assert (staged["activity_revenue"], staged["report_header"], staged["tax_turnover"]) == (1, 1, 0)
+
+
+def test_dimensions_follow_after_refreshes_of_facts_alone(spark, small_dir):
+    lines = LineTables.read(spark, small_dir)
+    late, whole = _warehouse(spark), _warehouse(spark)
+    refresh(late, lines, load_dims=False)
+    refresh(late, lines)
+    refresh(whole, lines)
+    assert _tables(late) == _tables(whole)
+
+
 def test_id_mark_skips_the_fact_scan_and_survives_a_missing_mark(spark, small_dir):
     warehouse = _warehouse(spark)
     lines = LineTables.read(spark, small_dir)
