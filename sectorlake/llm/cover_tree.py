@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF = 128
+BALLS = 16
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -33,25 +34,36 @@ class Node:
 
 
 def cover_tree(vectors: np.ndarray, points: np.ndarray) -> Node:
-    """Cover the points by balls of half the radius, and so on.
+    """Cover the points by balls of half the radius, and so on down to small leaves.
 
-    Where that takes nearly as many balls as there are points, as with vectors
-    far from each other in many dimensions, the node stays a leaf.
+    Where ``BALLS`` of them don't cover a node, as with vectors far from each other in many
+    dimensions, the other points go to the nearest centre.  Radii are measured, so bounds hold
+    for such balls too.
     """
-    center = vectors[points[0]]
-    distance = np.linalg.norm(vectors[points] - center, axis=1)
-    node = Node(points, center, float(distance.max()))
-    if len(points) <= LEAF or not node.radius:
-        return node
-    groups, left = [], points[np.argsort(distance, kind="stable")]
-    while len(left):
-        if len(groups) > max(8, len(points) // LEAF):
-            return node
-        near = np.linalg.norm(vectors[left] - vectors[left[0]], axis=1) <= node.radius / 2
-        groups.append(left[near])
-        left = left[~near]
-    node.children = [cover_tree(vectors, x) for x in groups]
-    return node
+    def ball(of: np.ndarray) -> tuple[Node, np.ndarray]:
+        distance = np.linalg.norm(vectors[of] - vectors[of[0]], axis=1)
+        return Node(of, vectors[of[0]], float(distance.max())), distance
+
+    root = ball(points)
+    open_nodes = [root]
+    while open_nodes:
+        node, distance = open_nodes.pop()
+        if len(node.points) <= LEAF or not node.radius:
+            continue
+        left, groups = node.points[np.argsort(distance, kind="stable")], []
+        while len(left) and len(groups) < BALLS:
+            near = np.linalg.norm(vectors[left] - vectors[left[0]], axis=1) <= node.radius / 2
+            groups.append(left[near])
+            left = left[~near]
+        if len(left):
+            centers = vectors[[x[0] for x in groups]]
+            # Half the squared distance, but for what is the same for all centres.
+            nearest = ((centers * centers).sum(axis=1) / 2 - vectors[left] @ centers.T).argmin(axis=1)
+            groups = [np.concatenate([x, left[nearest == i]]) for i, x in enumerate(groups)]
+        children = [ball(x) for x in groups]
+        node.children = [x for x, _ in children]
+        open_nodes += children
+    return root[0]
 
 
 class Best:
@@ -73,6 +85,11 @@ class Best:
         self.rows = np.concatenate([self.rows[~touched], rows[place < self.k]])
 
 
+def products(queries: np.ndarray, q: Node, vectors: np.ndarray, c: Node) -> np.ndarray:
+    """Inner products of the points of two leaves."""
+    return queries[q.points] @ vectors[c.points].T
+
+
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
            k: int) -> np.ndarray:
     """Rows of query position, score and candidate id: the k best for each query."""
@@ -94,7 +111,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             for pair in ([(q, x) for x in c.children] if split else [(x, c) for x in q.children]):
                 heapq.heappush(pairs, (-bound(*pair), next(order), *pair))
             continue
-        scores = queries[q.points] @ vectors[c.points].T
+        scores = products(queries, q, vectors, c)
         scores[query_ids[q.points][:, None] == ids[c.points]] = -np.inf
         least = best.worst[q.points]
         if len(c.points) > k:
@@ -126,11 +143,12 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5,
     """The k candidates (vec_id, vector) with the highest inner product, for each query.
 
     Vectors hold integers, so scores are exact below 2**53.  A query's own id is no
-    candidate; ties go to the smaller id; unusable vectors take no part, and only
-    vectors of one length are compared.  Of repeated query ids one is used.
+    candidate; ties go to the smaller id; unusable vectors and those without an id take no
+    part, and only vectors of one length are compared.  Of repeated query ids one is used.
     """
-    candidates = candidates.select("vec_id", "vector").where(usable(F.col("vector")))
-    queries = queries.select("vec_id", "vector").where(usable(F.col("vector"))).dropDuplicates(["vec_id"])
+    fit = F.col("vec_id").isNotNull() & usable(F.col("vector"))
+    candidates = candidates.select("vec_id", "vector").where(fit)
+    queries = queries.select("vec_id", "vector").where(fit).dropDuplicates(["vec_id"])
     rows, asked = (max(1, -(-x.count() // block)) for x in (candidates, queries))
 
     def dealt(side: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
@@ -145,9 +163,12 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5,
         ids = right["vec_id"].to_numpy()
         kept = _first_copies(vectors, ids, k + 1)
         asked_ids = left["vec_id"].to_numpy()
-        found = search(wanted, asked_ids, vectors[kept], ids[kept], k)
+        # The search knows ids by their place in order, as it keeps them with the scores as floats.
+        known, place = np.unique(ids[kept], return_inverse=True)
+        own = np.searchsorted(known, asked_ids).clip(max=len(known) - 1)
+        found = search(wanted, np.where(known[own] == asked_ids, own, -1), vectors[kept], place, k)
         return pd.DataFrame({"query_id": asked_ids[found[:, 0].astype(int)],
-                             "vec_id": found[:, 2].astype(int), "score": found[:, 1].astype(int)})
+                             "vec_id": known[found[:, 2].astype(int)], "score": found[:, 1].astype(int)})
 
     keys = ["rows_block", "asked_block", "dims"]
     found = (dealt(queries, "asked_block", asked, "rows_block", rows).groupBy(*keys)

@@ -311,8 +311,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame,
 
     Returns doc_id, n_tokens, n_known (seen in training), train_tokens, base_score (log10
     chance by smoothed token counts) and score (by the model).  A null text is empty and
-    has only its end.  Without training documents all tokens are unseen.  Ids should be
-    unique.
+    has only its end.  Without training documents all tokens are unseen.  Rows with a null
+    or repeated id are scored each.
     """
     scratch = Scratch(spark, "language-model")
     counts = scratch.table(count_words(training, settings), "counts")
@@ -354,15 +354,15 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: DataFrame,
                 yield pa.RecordBatch.from_arrays([*plain, pa.array(own - within), lists],
                                                  ["doc_id", "n_tokens", "known", "counted", "model", "rare"])
 
-    scored = scratch.table(docs.select("doc_id", "text").mapInArrow(score, columns), "scored")
-    rare = scored.select("doc_id", F.explode("rare").alias("at")).select("doc_id", "at.code", "at.n")
+    scored = scratch.keyed(docs.select("doc_id", "text").mapInArrow(score, columns), "scored")
+    rare = scored.select("row_key", F.explode("rare").alias("at")).select("row_key", "at.code", "at.n")
     count = F.coalesce(F.col("count"), F.lit(0))
-    found = (rare.join(counts.select("code", F.col("n").alias("count")), "code", "left").groupBy("doc_id")
+    found = (rare.join(counts.select("code", F.col("n").alias("count")), "code", "left").groupBy("row_key")
              .agg(F.sum(F.col("n") * F.log10(count + 0.5)).alias("more"),
                   F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("seen")))
     counted = F.col("counted") + F.coalesce("more", F.lit(0.0))
     every = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))
-    return scored.drop("rare").join(found, "doc_id", "left").select(
+    return scored.drop("rare").join(found, "row_key", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         F.lit(words.tokens).cast("long").alias("train_tokens"),
         (counted - F.col("n_tokens") * every).alias("base_score"), (F.col("model") + counted).alias("score"))

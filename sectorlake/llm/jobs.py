@@ -84,13 +84,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document, and whether it passes them and keeps its lines."""
     docs = table(spark, tables_dir, "documents")
-    measured = docs.select("doc_id", line_frequency.text_measures(F.col("text")).alias("m")).select(
-        "doc_id", "m.of_words.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.of_words.n_repeat_words")
+    measured = docs.select("doc_id", line_frequency.document_key().alias("document"), line_frequency.text_measures(F.col("text")).alias("m")).select(
+        "doc_id", "document", "m.of_words.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.of_words.n_repeat_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    verdicts = line_frequency.line_verdicts(spark, docs).select("doc_id", "kept_share", "depleted")
-    return (measured.withColumn("base_failed", failed).join(verdicts, "doc_id", "left")
+    verdicts = line_frequency.line_verdicts(spark, docs).select("document", "kept_share", "depleted")
+    return (measured.withColumn("base_failed", failed).join(verdicts, "document", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
-            .withColumn("kept_share", F.coalesce("kept_share", F.lit(1.0))).drop("depleted"))
+            .withColumn("kept_share", F.coalesce("kept_share", F.lit(1.0))).drop("depleted", "document"))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from sectorlake.llm.arrow_text import slices
 
 ORDER = 4
-BITS = 15  # of each character; rarer scripts share some codes
+BITS = 15  # of each character
+PLAIN = 1 << 14  # characters from here on, as Chinese ones, share codes among themselves
 DISCOUNT = 0.75
 SPACE = ord(" ")
 RESULT = "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean"
@@ -53,10 +54,13 @@ class Models:
 def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The last ``ORDER`` characters at each letter or space, and the text each is of."""
     plain = [_OTHER.sub(" ", x.lower()).strip() if x else "" for x in texts]
+    # Signs such as a half or a raised two are read as parts of words, but aren't letters.
+    plain = [x if any(map(str.isalpha, x)) else "" for x in plain]
     sizes = np.array([len(x) + 1 if x else 0 for x in plain])
     lead = " " * (ORDER - 1)
     joined = "".join(f"{lead}{x} " for x in plain if x)
-    chars = np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4").astype(np.int64) & ((1 << BITS) - 1)
+    chars = np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+    chars = np.where(chars < PLAIN, chars, PLAIN | (chars & (PLAIN - 1)))
     code = np.zeros(max(len(chars) - ORDER + 1, 0), np.int64)
     for i in range(ORDER):
         code = (code << BITS) | chars[i:len(code) + i]

@@ -54,25 +54,33 @@ def frequent_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     return counts.join(hosts, "host").where(F.col("holders") > limit).select("host", "line", "holders")
 
 
+def document_key() -> Column:
+    """What tells documents apart: id, host and text; rows equal in all three share a verdict.
+
+    As one value it also joins documents without an id or a host.
+    """
+    return F.struct("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy_code"))
+
+
 def line_verdicts(spark: SparkSession, docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Documents that hold frequent lines: (doc_id, removed_lines, kept_share, depleted).
+    """Documents that hold frequent lines: (document, doc_id, removed_lines, kept_share, depleted).
 
     Takes doc_id, text and source (the host; null is a host of its own).  Documents
-    without such lines, as those with a null or blank text, aren't returned.
+    without such lines, as those with a null or blank text, aren't returned.  There is one
+    row for each ``document_key``, under the name ``document``.
     """
     scratch = Scratch(spark, "lines")
-    host = F.coalesce(F.col("source"), F.lit(""))
     lines = scratch.table(
-        docs.select("doc_id", host.alias("host"), F.xxhash64("text").alias("copy_code"),
-                    F.explode(text_lines(F.col("text"))).alias("at"))
-        .select("doc_id", "host", "copy_code", "at.line", "at.chars"), "lines")
+        docs.select(document_key().alias("document"), F.explode(text_lines(F.col("text"))).alias("at"))
+        .select("document.*", "at.line", "at.chars"), "lines")
+    document = F.struct("doc_id", "host", "copy_code").alias("document")
     frequent = scratch.table(frequent_lines(lines, settings), "frequent")
-    removed = (lines.join(frequent, ["host", "line"]).groupBy("doc_id")
+    removed = (lines.join(frequent, ["host", "line"]).groupBy(document)
                .agg(F.sum("chars").alias("removed"), F.collect_set("line").alias("removed_lines")))
-    sizes = lines.groupBy("doc_id").agg(F.sum("chars").alias("chars"))
+    sizes = lines.groupBy(document).agg(F.sum("chars").alias("chars"))
     share = 1 - F.col("removed") / F.col("chars")
-    return removed.join(sizes, "doc_id").select(
-        "doc_id", "removed_lines", share.alias("kept_share"), (share < settings.kept).alias("depleted"))
+    return removed.join(sizes, "document").select(
+        "document", "document.doc_id", "removed_lines", share.alias("kept_share"), (share < settings.kept).alias("depleted"))
 
 
 def without_lines(text: Column, removed_lines: Column) -> Column:

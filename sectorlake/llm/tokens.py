@@ -41,7 +41,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
+        # Texts that hold a special token are encoded whole, by the tokenizer alone.
+        self.special = [x.content for x in self.plain.get_added_tokens_decoder().values()]
         # Where case and white space don't matter, ASCII words need neither step.
         self.folds = self._ids(self.plain, [" A"]) == self._ids(self.plain, ["a"])
         if self.folds:
@@ -65,6 +66,8 @@ class WordTokenizer:
 
     def _parts(self, piece: str) -> tuple[str, ...]:
         """A word, and the marks after it, which are never merged with a letter."""
+        if any(x.lower() in piece.lower() for x in self.special):
+            return (piece,)
         word = piece.rstrip(MARKS)
         marks = piece[len(word):]
         if marks and not word[-1:].isalpha():
@@ -113,6 +116,8 @@ class WordTokenizer:
         data, offsets = text_bytes(texts)
         cuts = distinct(np.concatenate([word_bounds(data, offsets)[1], offsets]))
         rare = pc.fill_null(pc.match_substring_regex(texts, RARE_SPACE), False)
+        for token in self.special:
+            rare = pc.or_(rare, pc.fill_null(pc.match_substring(texts, token), False))
         for i in np.flatnonzero(rare.to_numpy(zero_copy_only=False)):  # left whole
             cuts = cuts[(cuts <= offsets[i]) | (cuts >= offsets[i + 1])]
         start, end = cuts[:-1], cuts[1:]

@@ -101,6 +101,25 @@ def test_top_products_equal_brute_force(spark):
     assert len(got) == 240
 
 
+def test_top_products_keep_large_ids_and_prune(spark, monkeypatch):
+    ids = [2**60 + i for i in (3, 1, 2)] + [None]
+    data = spark.createDataFrame([(i, [1.0, 2.0]) for i in ids], "vec_id long, vector array<double>")
+    found = cover_tree.top_products(data, data.where(F.col("vec_id") == ids[0]))
+    assert [(r["rank"], r.vec_id, r.score) for r in found.collect()] == [(1, ids[1], 5), (2, ids[2], 5)]
+
+    compared, products = [], cover_tree.products
+    monkeypatch.setattr(cover_tree, "products", lambda *x: compared.append(products(*x)) or compared[-1])
+    rng = np.random.default_rng(16)
+    for spread, most in ((1, 0.2), (1000, 1)):  # groups far apart, and none
+        compared.clear()
+        vectors = np.round(np.repeat(rng.normal(0, 1000, (40, 24)), 100, axis=0) + rng.normal(0, spread, (4000, 24)))
+        best = cover_tree.search(vectors, np.arange(4000), vectors, np.arange(4000), 5)
+        scores = vectors @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        assert sorted(best[:, 1]) == sorted(np.sort(scores, axis=1)[:, -5:].ravel())
+        assert len(compared) > 1 and sum(x.size for x in compared) <= most * scores.size
+
+
 def test_secrets_equal_plain_search(spark):
     texts = [*ODD, "é password = 'abcdefgh1' and TOKEN:short api_key=token: abcdefghij",
              "AKIA" + "A1" * 8 + " AKIAshort " + "0af" * 12, "xoxb-1234567890ab secret=" + "f0" * 20]
@@ -172,6 +191,12 @@ def test_frequent_lines_deplete_documents(spark):
     cleaned = docs.where("doc_id = 3").select(
         line_frequency.without_lines(F.col("text"), F.lit(found[3].removed_lines))).first()[0]
     assert cleaned == "own text 3 of this page"
+    without_id = docs.where("doc_id < 31").withColumn("doc_id", F.when(F.col("doc_id") < 30, 5))
+    verdicts = line_frequency.line_verdicts(spark, without_id).collect()
+    assert len(verdicts) == 31 and [r.doc_id for r in verdicts if r.depleted] == [None]
+    joined = without_id.select(line_frequency.document_key().alias("document")).join(
+        spark.createDataFrame(verdicts), "document")
+    assert joined.count() == 31
 
 
 def test_mixing_keeps_every_document_and_the_weights(spark):
@@ -216,6 +241,9 @@ def test_language_on_held_out_texts(spark):
     got = {r.doc_id: r for r in language_id.identify(spark, docs, models).collect()}
     assert np.mean([got[i].lang_pred == langs[i] for i in range(2, 120, 4)]) > 0.95
     assert [got[i].lang_pred for i in (120, 121, 122, 127)] == ["und"] * 4
+    signs = language_id.identify(spark, frame(spark, ["½ ² 12", "x²"]), models).orderBy("doc_id").collect()
+    assert signs[0].lang_pred == "und" and signs[1].lang_pred != "und"
+    assert not set(language_id.grams(["聡聢聣聤"])[0]) & set(language_id.grams(["abcd"])[0])
     assert got[128].lang_pred in ("de", "en") and not got[128].accepted
     none = language_id.identify(spark, docs, language_id.fit(docs.limit(0)))
     assert {r.lang_pred for r in none.collect()} == {"und"}
@@ -246,6 +274,9 @@ def test_language_model_scores(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(seen[w] > 0 for w in own), every)
         assert r.base_score == pytest.approx(base)
         assert r.score < 0
+    same = spark.createDataFrame([(i, "w1 unseen two") for i in (None, None, 7, 7, 8)], "doc_id long, text string")
+    again = gated_lm.score_documents(spark, same, docs.where("doc_id % 5 != 1"), SMALL).collect()
+    assert len(again) == 5 and len({(r.n_tokens, r.n_known, round(r.base_score, 9)) for r in again}) == 1
     cyclic = [r for r in rows if r.doc_id < 40]
     assert sum(r.score for r in cyclic) > 0.7 * sum(r.base_score for r in cyclic)
 

@@ -15,13 +15,13 @@ from sectorlake.llm import packing, simple8b
 from sectorlake.llm.tokens import WordTokenizer, tokenizer_file
 
 TEXTS = ["The cat sat. The cat sat, again!", "", None, "x", "a  b\t  c \n\n d", "  lead and trail  ",
-         "é ü ß 12345 don't I'LL", "a\x1cb !\x1c! x\xa0 y", "a\xa0  b", "İΣ ΑΣ e \u0301a", "long words " * 3000, "x", "<|endoftext|> is text"]
+         "é ü ß 12345 don't I'LL", "a\x1cb !\x1c! x\xa0 y", "a\xa0  b", "İΣ ΑΣ e \u0301a", "long words " * 3000, "x", "<|endoftext|> is text",
+         "a<|endoftext|>b <|ENDOFTEXT|>. c <|endoftext|>, d"]
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
 def plain_ids(name: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
