@@ -316,6 +316,35 @@ SELECT nace_code, report_year, revenue,
 FROM per_class""")
 
 
+def sector_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many companies share each activity's market in a year, how unevenly, and who came and left."""
+    competing = R.competing_companies(StarView.from_tables(spark, tables_dir).facts)
+    return R.sector_competition(written(competing, "competing-companies"))
+
+
+SECTOR_COMPETITION_SQL = with_star("""
+, competing AS (
+  SELECT activity_code, report_year, reg_code, SUM(revenue) AS revenue FROM facts
+  GROUP BY ALL HAVING SUM(revenue) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY activity_code, report_year ORDER BY revenue DESC) AS place,
+         SUM(revenue) OVER (PARTITION BY activity_code, report_year) AS whole
+  FROM competing)
+SELECT r.activity_code, r.report_year, COUNT(*) AS companies, SUM(r.revenue) AS revenue,
+       CAST(SUM(r.revenue) FILTER (r.place <= 10) AS DOUBLE) / CAST(SUM(r.revenue) AS DOUBLE) AS top10_share,
+       SUM((CAST(r.revenue AS DOUBLE) / CAST(r.whole AS DOUBLE)) ** 2) AS concentration,
+       CASE WHEN r.report_year - 1 IN (SELECT report_year FROM competing) THEN
+         COUNT(*) FILTER (NOT EXISTS (
+           SELECT 1 FROM competing b WHERE b.activity_code IS NOT DISTINCT FROM r.activity_code
+             AND b.report_year = r.report_year - 1 AND b.reg_code = r.reg_code)) END AS entered,
+       CASE WHEN r.report_year - 1 IN (SELECT report_year FROM competing) THEN
+         (SELECT COUNT(*) FROM competing b WHERE b.activity_code IS NOT DISTINCT FROM r.activity_code
+            AND b.report_year = r.report_year - 1 AND NOT EXISTS (
+              SELECT 1 FROM competing c WHERE c.activity_code IS NOT DISTINCT FROM r.activity_code
+                AND c.report_year = r.report_year AND c.reg_code = b.reg_code)) END AS left_market
+FROM ranked r GROUP BY r.activity_code, r.report_year""")
+
+
 def coefficient_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of each company's yearly conversion coefficient, 2019 to 2023."""
     star = StarView.from_tables(spark, tables_dir)

@@ -267,6 +267,48 @@ def sector_share_of_economy(facts: DataFrame) -> DataFrame:
         F.row_number().over(ranked).cast("int").alias("rank"))
 
 
+def competing_companies(facts: DataFrame) -> DataFrame:
+    """Companies with revenue above zero in an activity and year, and whether they entered it then.
+
+    A company enters where it did not compete in the same activity in the year before.
+    """
+    of_company = Window.partitionBy("activity_code", "reg_code").orderBy("report_year")
+    before = F.lag("report_year").over(of_company)
+    return (facts.groupBy("activity_code", "report_year", "reg_code").agg(F.sum("revenue").alias("revenue"))
+                 .filter(F.col("revenue") > 0)
+                 .withColumn("is_new", ~F.coalesce(before == F.col("report_year") - 1, F.lit(False))))
+
+
+def sector_competition(competing: DataFrame, largest: int = 10) -> DataFrame:
+    """Number, concentration and turnover of the companies in each activity and year.
+
+    ``competing`` comes from ``competing_companies`` and is read twice.  The companies that
+    left are those of the year before that did not stay, so no second look at them is
+    needed.  Entries and exits are NULL where nothing is known of the year before.
+    """
+    key = ["activity_code", "report_year"]
+    by_size = Window.partitionBy(*key).orderBy(F.desc("revenue"))
+    top = (competing.withColumn("place", F.row_number().over(by_size)).filter(F.col("place") <= largest)
+           .groupBy(*key).agg(F.sum("revenue").alias("top"))
+           .select(F.col("activity_code").alias("top_code"), F.col("report_year").alias("top_year"), "top"))
+    share = F.col("revenue").cast("double")
+    markets = competing.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("revenue").alias("revenue"), F.sum(share * share).alias("squares"),
+        F.count_if("is_new").alias("entered"))
+    # From here on there is one row per activity and year.
+    known = markets.select((F.col("report_year") + 1).alias("report_year"), F.lit(True).alias("known")).distinct()
+    years = Window.partitionBy("activity_code").orderBy("report_year")
+    earlier = F.when(F.lag("report_year").over(years) == F.col("report_year") - 1, F.lag("companies").over(years))
+    whole = F.col("revenue").cast("double")
+    return (markets.withColumn("earlier", F.coalesce(earlier, F.lit(0)))
+            .join(top, F.col("activity_code").eqNullSafe(F.col("top_code")) & (F.col("report_year") == F.col("top_year")))
+            .join(known, "report_year", "left")
+            .select("activity_code", "report_year", "companies", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+                    V.ratio("top", "revenue").alias("top10_share"), (F.col("squares") / (whole * whole)).alias("concentration"),
+                    F.when(F.col("known"), F.col("entered")).alias("entered"),
+                    F.when(F.col("known"), F.col("earlier") + F.col("entered") - F.col("companies")).alias("left_market")))
+
+
 def coefficient_stability(facts: DataFrame, dim_company: DataFrame,
                           years: Iterable[int] = DEFAULT_TREND_YEARS) -> DataFrame:
     """Spread of each company's yearly conversion coefficient over ``years``.
