@@ -99,21 +99,21 @@ def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tax_stream_staging_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax lines read as a stream; each delivery replaces its file's staged rows."""
     job = TaxStagingStream(spark, new_run_dir(spark, "tax-stream"))
-    job.run(stream_table(spark, tables_dir, "tax_lines"))
+    job.run(stream_table(spark, tables_dir, "tax_lines", None))
     return job.staged()
 
 
 def tax_stream_quarter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-quarter tax totals, corrected when a quarter file is re-published."""
     job = TaxStagingStream(spark, new_run_dir(spark, "tax-stream"))
-    job.run(stream_table(spark, tables_dir, "tax_lines"))
+    job.run(stream_table(spark, tables_dir, "tax_lines", None))
     return job.quarter_totals()
 
 
 def tax_files_stream_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed tax CSVs read as a stream; the latest fetch of each name is staged."""
     job = LandedTaxFileStream(spark, new_run_dir(spark, "landing-stream"))
-    job.run(stream_table(spark, tables_dir, "landed_files"))
+    job.run(stream_table(spark, tables_dir, "landed_files", None))
     return job.staged()
 
 

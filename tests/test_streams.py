@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sectorlake.jobs import landing as landing_jobs
+from sectorlake.jobs.incremental import tax_stream_quarter_totals
 from sectorlake.operators import staging as ST
 from sectorlake.operators.snapshots import company_dimension_at_snapshots, facts_at_snapshots
 from sectorlake.plans.replay import (replay_company_dimension, replay_fact_refreshes,
@@ -75,6 +76,21 @@ def test_quarter_labels_that_are_numbers_stay_text(spark):
     assert [(r.tax_year, r.tax_quarter, r.reg_code) for r in job.staged().collect()] == [(2024, "1", "7")]
 
 
+def test_many_waiting_files_are_one_batch(spark, monkeypatch):
+    # Made-up lines: a file of the first quarter is delivered twice, and each delivery lies in several parts.
+    folder, batches = _scratch(), []
+    spark.sql("""SELECT concat('tasutud_maksud_2024_', q, '_kvartal.csv') AS source_file, id AS line_no,
+                        TIMESTAMP '2024-04-10' + make_dt_interval(day) AS loaded_at, string(id) AS registrikood,
+                        'A' AS nimi, string(day + 1) AS kaive, 'Tartu' AS maakond
+                 FROM range(6), VALUES ('i', 0), ('i', 9), ('ii', 99) AS d(q, day)
+                 WHERE day <> 9 OR id < 4""").repartition(5).write.parquet(f"{folder}/tax_lines.parquet")
+    apply = TaxStagingStream.apply
+    monkeypatch.setattr(TaxStagingStream, "apply", lambda job, rows, n: (batches.append(n), apply(job, rows, n))[1])
+    totals = tax_stream_quarter_totals(spark, folder)
+    assert _bag(totals) == [(2024, "i", 40, 4, 1), (2024, "ii", 600, 6, 1)]
+    assert len(batches) == 1
+
+
 def test_landed_tax_stream_equals_tax_ingestion(spark, mid_dir):
     source = _scratch()
     _land_in_order(mid_dir, source, {"landed_files": "fetched_at"})
