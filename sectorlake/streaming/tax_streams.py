@@ -19,7 +19,7 @@ with the same content and never stages anything twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlake.functions import values as V
@@ -37,7 +37,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     """Files ``<folder>/<name>*.parquet`` as a stream, oldest files first.
 
     ``max_files_per_trigger=None`` takes everything landed so far in each
-    trigger.
+    trigger, so that catching up with many files takes one batch, not one per file.
     """
     pattern = f"{folder.rstrip('/')}/{name}*.parquet"
     schema = spark.read.parquet(pattern).schema
@@ -79,13 +79,20 @@ class TaxStagingStream:
         self.staged_path = f"{self.root}/tax_staged"
         self.totals_path = f"{self.root}/tax_quarter_totals"
 
-    def _current(self) -> DataFrame:
-        """Staged lines of each file's latest delivery, each line once."""
+    def _current(self, quarters: Column | None = None) -> DataFrame:
+        """Staged lines of each file's latest delivery, each line once.
+
+        ``quarters`` is a condition on year and quarter.  They are folders, so only those
+        that fit are read.
+        """
         rows = self.spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
+        if quarters is not None:
+            rows = rows.filter(quarters)
         # One row per quarterly file, so it is safe to broadcast.
         latest = rows.groupBy("source_file").agg(F.max("delivered").alias("delivered"))
-        return (rows.join(F.broadcast(latest), ["source_file", "delivered"], "left_semi")
-                .dropDuplicates(["source_file", "line_no"]))
+        current = rows.join(F.broadcast(latest), ["source_file", "delivered"], "left_semi")
+        # Copies are rare: dealt by line first, the lines are sorted once, not before the shuffle too.
+        return current.repartition("source_file", "line_no").dropDuplicates(["source_file", "line_no"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -98,7 +105,11 @@ class TaxStagingStream:
         touched = batch.select(V.parse_int(V.tax_file_year("source_file"), F.col("source_file"),
                                            "tax year").alias("tax_year"),
                                V.quarter_label("source_file").alias("tax_quarter")).distinct()
-        totals = (self._current().join(F.broadcast(touched), ["tax_year", "tax_quarter"], "left_semi")
+        # At most one row per quarter comes to the driver.
+        quarters = F.lit(False)
+        for year, quarter in touched.collect():
+            quarters |= (F.col("tax_year") == year) & (F.col("tax_quarter") == quarter)
+        totals = (self._current(quarters)
                   .groupBy("tax_year", "tax_quarter")
                   .agg(F.sum("turnover").alias("turnover"),
                        F.count_distinct("reg_code").alias("companies"),

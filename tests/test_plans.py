@@ -7,6 +7,9 @@ import pytest
 from sectorlake.jobs import audits, reports
 from sectorlake.plans import reports as R
 from sectorlake.plans.star import StarView
+from sectorlake.session import new_run_dir
+from sectorlake.sources.lines import read_table
+from sectorlake.streaming.tax_streams import TaxStagingStream
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -28,6 +31,17 @@ def test_reports_run_without_python_or_pairwise_joins(spark, small_dir, job):
     assert not any(node in plan for node in PAIRWISE_NODES), plan
 
 
+def _sorts_before_dealing(df) -> bool:
+    """Whether tasks that read the lines sort them to look for copies, before they are dealt by line."""
+    return "SortAggregate" in _plan(df).split("Exchange hashpartitioning(source_file", 1)[1]
+
+
+def test_staged_stream_lines_are_not_sorted_as_they_are_read(spark, small_dir):
+    job = TaxStagingStream(spark, new_run_dir(spark, "tax-stream"))
+    job.apply(read_table(spark, small_dir, "tax_lines"), 0)
+    assert not _sorts_before_dealing(job.staged())
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(reports.sector_trend(spark, small_dir))
     # The report-header scan never reads the unused filing-date column.
