@@ -15,7 +15,7 @@ from sectorlake.operators import staging as ST
 from sectorlake.operators.snapshots import company_dimension_at_snapshots, facts_at_snapshots
 from sectorlake.plans.replay import (replay_company_dimension, replay_fact_refreshes,
                                      schedule_for)
-from sectorlake.plans.warehouse import Warehouse
+from sectorlake.plans.warehouse import StagingArea, Warehouse
 from sectorlake.schemas import FACT_COLUMNS
 from sectorlake.sources.lines import LineTables, current_lines, read_table
 from sectorlake.streaming.tax_streams import (FactAppendStream, LandedTaxFileStream,
@@ -121,6 +121,22 @@ def test_fact_stream_equals_facts_at_every_boundary(spark, small_dir):
     assert len(got) == len(set(got))
 
 
+def test_company_replay_stages_each_delivery_once(spark, small_dir, monkeypatch):
+    lines, staged, write = LineTables.read(spark, small_dir), [], StagingArea.write
+
+    def counted(area, name, rows):
+        found = write(area, name, rows)
+        staged.append(found.count())
+        return found
+
+    monkeypatch.setattr(StagingArea, "write", counted)
+    runs = schedule_for(lines)[-8:]
+    warehouse = Warehouse(spark, _scratch() + "/wh")
+    replay_company_dimension(warehouse, lines.tax, runs)
+    assert sum(staged) <= lines.tax.select("source_file", "loaded_at", "line_no").distinct().count()
+    assert _bag(warehouse.read("dim_company")) == _bag(company_dimension_at_snapshots(lines.tax, runs))
+
+
 def test_replay_equals_snapshot_plan(spark, small_dir):
     lines = LineTables.read(spark, small_dir)
     runs = schedule_for(lines)
