@@ -33,6 +33,21 @@ from sectorlake.functions import values as V
 from sectorlake.operators.model import company_dimension
 from sectorlake.schemas import FACT_COLUMNS
 
+# Lines for which one task joins and groups, and up to which Spark's own partitions do.
+LINES_PER_TASK = 100_000
+FEW_LINES = 1_000_000
+
+
+def dealt(rows: DataFrame, lines: int, *keys: str) -> DataFrame:
+    """Rows made from so many lines, dealt by key over tasks whose number grows with the lines.
+
+    So the memory of a task doesn't grow with the tables.
+    """
+    if lines <= FEW_LINES:
+        return rows
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, lines // LINES_PER_TASK), *keys)
+
 
 def _count_before(times: list[dt.datetime], t: Column) -> Column:
     """Number of snapshot times strictly before ``t`` (NULL ``t`` counts all)."""
@@ -55,7 +70,8 @@ def versioned_lines(lines: DataFrame, times: list[dt.datetime]) -> DataFrame:
                      _count_before(times, F.col("loaded_at")).alias("v_start"),
                      _count_before(times, F.col("next_loaded_at")).alias("v_end"))
              .filter(F.col("v_start") < F.col("v_end")))
-    return (lines.dropDuplicates(["source_file", "loaded_at", "line_no"])
+    return (dealt(lines, lines.count(), "source_file", "line_no")
+                 .dropDuplicates(["source_file", "loaded_at", "line_no"])
                  .join(F.broadcast(spans), ["source_file", "loaded_at"]))
 
 
@@ -117,6 +133,7 @@ def fact_intervals(activity_lines: DataFrame, report_lines: DataFrame,
     A fact row can have several intervals, and they can overlap.
     """
     times = sorted(set(times))
+    lines = sum(table.count() for table in (activity_lines, report_lines, tax_lines))
     act = versioned_lines(activity_lines, times)
     hdr = versioned_lines(report_lines, times)
     tax = versioned_lines(tax_lines, times)
@@ -128,7 +145,8 @@ def fact_intervals(activity_lines: DataFrame, report_lines: DataFrame,
                    V.parse_int("aruandeaast", what="report year").alias("report_year"),
                    V.parse_date("period_end").alias("period_end"),
                    F.col("v_start").alias("h_s"), F.col("v_end").alias("h_e"))
-    pairs = (a.join(h, (F.col("report_id") == F.col("h_report_id"))
+    pairs = (dealt(a, lines, "report_id")
+              .join(dealt(h, lines, "h_report_id"), (F.col("report_id") == F.col("h_report_id"))
                     & (F.col("a_s") < F.col("h_e")) & (F.col("h_s") < F.col("a_e")))
               .select("report_id", "activity_code", "revenue", "reg_code", "report_year",
                       "period_end",
@@ -136,6 +154,8 @@ def fact_intervals(activity_lines: DataFrame, report_lines: DataFrame,
     segs = tax_total_segments(tax).select(
         F.col("reg_code").alias("t_reg"), F.col("tax_year").alias("t_year"),
         "seg_start", "seg_end", F.col("total").cast("decimal(18,2)").alias("tax_turnover"))
+    # Equal facts have one company and year, so what groups them later needs no other exchange.
+    pairs, segs = dealt(pairs, lines, "reg_code", "report_year"), dealt(segs, lines, "t_reg", "t_year")
     joined = pairs.join(segs, (F.col("reg_code") == F.col("t_reg"))
                         & (F.col("report_year") == F.col("t_year"))
                         & (F.col("seg_start") < F.col("hi")) & (F.col("lo") < F.col("seg_end")),

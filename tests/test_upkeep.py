@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from sectorlake.operators import snapshots
 from sectorlake.plans.star import StarView
 from sectorlake.plans.upkeep import FactLog, keep_up, replay_upkeep
 from sectorlake.plans.warehouse import Warehouse
@@ -53,3 +54,14 @@ def test_no_new_delivery_changes_nothing(spark, kept):
     assert not keep_up(warehouse, lines) and replay_upkeep(warehouse, lines, RUNS) == 0
     assert list_dirs(spark, FactLog(warehouse).path) == runs
     assert list_dirs(spark, f"{warehouse.root}/_staging") == []
+
+
+def test_tasks_that_join_facts_grow_in_number_with_the_lines(spark, small_dir, monkeypatch):
+    lines = LineTables.read(spark, small_dir)
+    tables = lines.activity, lines.report, lines.tax
+    usual = rows(snapshots.facts_at_snapshots(*tables, RUNS))
+    monkeypatch.setattr(snapshots, "FEW_LINES", 0)
+    monkeypatch.setattr(snapshots, "LINES_PER_TASK", 200)
+    facts = snapshots.facts_at_snapshots(*tables, RUNS)
+    assert facts.rdd.getNumPartitions() == sum(x.count() for x in tables) // 200 > 8
+    assert rows(facts) == usual
