@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from sectorlake.operators import snapshots
+from sectorlake.plans.history import refresh_costs
 from sectorlake.plans.star import StarView
 from sectorlake.plans.upkeep import FactLog, keep_up, replay_upkeep
 from sectorlake.plans.warehouse import Warehouse
@@ -65,3 +66,13 @@ def test_tasks_that_join_facts_grow_in_number_with_the_lines(spark, small_dir, m
     facts = snapshots.facts_at_snapshots(*tables, RUNS)
     assert facts.rdd.getNumPartitions() == sum(x.count() for x in tables) // 200 > 8
     assert rows(facts) == usual
+
+
+def test_refresh_costs_are_the_same_over_many_tasks(spark, small_dir, monkeypatch):
+    lines = LineTables.read(spark, small_dir)
+    usual = sorted(map(tuple, refresh_costs(lines, RUNS).collect()))
+    monkeypatch.setattr(snapshots, "FEW_LINES", 0)
+    monkeypatch.setattr(snapshots, "LINES_PER_TASK", 200)
+    versions = snapshots.versioned_lines(lines.activity, RUNS)
+    assert versions.rdd.getNumPartitions() == max(8, lines.activity.count() // 200)
+    assert sorted(map(tuple, refresh_costs(lines, RUNS).collect())) == usual
