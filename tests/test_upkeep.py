@@ -10,7 +10,8 @@ from sectorlake.operators import snapshots
 from sectorlake.plans.history import refresh_costs
 from sectorlake.plans.star import StarView
 from sectorlake.plans.upkeep import FactLog, keep_up, replay_upkeep
-from sectorlake.plans.warehouse import Warehouse
+from sectorlake.plans.replay import replay_fact_refreshes
+from sectorlake.plans.warehouse import StagingArea, Warehouse
 from sectorlake.schemas import FACT_COLUMNS
 from sectorlake.session import list_dirs, new_run_dir
 from sectorlake.sources.lines import LineTables
@@ -57,6 +58,27 @@ def test_no_new_delivery_changes_nothing(spark, kept):
     assert list_dirs(spark, f"{warehouse.root}/_staging") == []
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """Names of the staging tables that are written."""
+    names = []
+    for method in ("write", "write_parts"):
+        def noted(area, name, *args, write=getattr(StagingArea, method), **kwargs):
+            names.append(name)
+            return write(area, name, *args, **kwargs)
+        monkeypatch.setattr(StagingArea, method, noted)
+    return names
+
+
+def test_fact_replay_stages_all_runs_together(spark, small_dir, staged):
+    lines, warehouse = LineTables.read(spark, small_dir), Warehouse(spark, new_run_dir(spark, "replay"))
+    added = replay_fact_refreshes(warehouse, lines, RUNS)
+    expected = {x for run in RUNS for x in rows(StarView(lines, run).facts)}
+    assert rows(warehouse.read("fact_turnover")) == sorted(expected, key=str) and added == len(expected)
+    assert staged == ["fact_new"]
+    assert sorted(x.id for x in warehouse.read("fact_turnover").collect()) == list(range(1, added + 1))
+
+
 def test_tasks_that_join_facts_grow_in_number_with_the_lines(spark, small_dir, monkeypatch):
     lines = LineTables.read(spark, small_dir)
     tables = lines.activity, lines.report, lines.tax
