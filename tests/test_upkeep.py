@@ -70,6 +70,25 @@ def staged(monkeypatch):
     return names
 
 
+def logged(warehouse):
+    return sorted(map(tuple, FactLog(warehouse).changes().drop("id").collect()), key=str)
+
+
+def test_replay_logs_what_single_runs_do(spark, kept, staged):
+    lines, warehouse, _ = kept
+    replayed = Warehouse(spark, new_run_dir(spark, "upkeep"))
+    assert replay_upkeep(replayed, lines, RUNS[:2]) == 2
+    assert replay_upkeep(replayed, lines, RUNS) == 2
+    assert logged(replayed) == logged(warehouse)
+    # However many runs there are, the lines are joined once in each replay.
+    assert staged == ["fact_spans", "fact_changes"] * 2
+    changes = FactLog(replayed).changes()
+    added, removed = (changes.where(f"change = '{x}'").drop("run_at", "change") for x in ("added", "removed"))
+    assert removed.count() and removed.exceptAll(added).isEmpty()
+    assert added.select("id").distinct().count() == added.count()
+    assert list_dirs(spark, f"{replayed.root}/_staging") == []
+
+
 def test_fact_replay_stages_all_runs_together(spark, small_dir, staged):
     lines, warehouse = LineTables.read(spark, small_dir), Warehouse(spark, new_run_dir(spark, "replay"))
     added = replay_fact_refreshes(warehouse, lines, RUNS)
