@@ -88,15 +88,18 @@ def _tax_rows(tax_versions: DataFrame) -> DataFrame:
         "v_start", "v_end")
 
 
-def tax_total_segments(tax_versions: DataFrame) -> DataFrame:
+def tax_total_segments(tax_versions: DataFrame, lines: int) -> DataFrame:
     """Piecewise-constant yearly tax totals: (reg_code, tax_year, seg_start, seg_end, total).
 
     Each visible tax line adds its amount at ``v_start`` and removes it at
     ``v_end``; running sums over those change points give the total of every
     segment.  ``total`` is NULL where no visible line of the company-year has
     an amount; the first segment starts at snapshot 0.
+
+    Company-years are dealt over as many tasks as ``lines`` asks for, and stay there.
     """
-    rows = _tax_rows(tax_versions)
+    rows = dealt(_tax_rows(tax_versions).select("reg_code", "tax_year", "turnover", "v_start", "v_end"),
+                 lines, "reg_code", "tax_year")
     has_value = F.when(F.col("turnover").isNotNull(), 1).otherwise(0)
     events = rows.select(
         "reg_code", "tax_year",
@@ -116,13 +119,17 @@ def tax_total_segments(tax_versions: DataFrame) -> DataFrame:
     running = (per_point
                .withColumn("total", F.sum("d_sum").over(upto))
                .withColumn("vals", F.sum("d_vals").over(upto))
-               .select("reg_code", "tax_year", F.col("k").alias("seg_start"),
-                       F.coalesce(F.lead("k").over(order), open_end).alias("seg_end"),
-                       F.when(F.col("vals") > 0, F.col("total")).alias("total")))
-    before_first = (per_point.groupBy("reg_code", "tax_year").agg(F.min("k").alias("seg_end"))
-                    .select("reg_code", "tax_year", F.lit(0).alias("seg_start"), "seg_end",
-                            F.lit(None).cast("decimal(28,2)").alias("total")))
-    return (running.unionByName(before_first)
+               .withColumn("next_k", F.coalesce(F.lead("k").over(order), open_end))
+               .withColumn("is_first", F.row_number().over(order) == 1)
+               .withColumn("total", F.when(F.col("vals") > 0, F.col("total"))))
+
+    def segment(start: Column, end: Column, total: Column) -> Column:
+        return F.struct(start.alias("seg_start"), end.alias("seg_end"), total.alias("total"))
+
+    own = segment(F.col("k"), F.col("next_k"), F.col("total"))
+    before = segment(F.lit(0), F.col("k"), F.lit(None))
+    return (running.select("reg_code", "tax_year", F.inline(
+                F.when(F.col("is_first"), F.array(before, own)).otherwise(F.array(own))))
                    .filter(F.col("seg_start") < F.col("seg_end")))
 
 
@@ -151,15 +158,13 @@ def fact_intervals(activity_lines: DataFrame, report_lines: DataFrame,
               .select("report_id", "activity_code", "revenue", "reg_code", "report_year",
                       "period_end",
                       F.greatest("a_s", "h_s").alias("lo"), F.least("a_e", "h_e").alias("hi")))
-    segs = tax_total_segments(tax).select(
+    segs = tax_total_segments(tax, lines).select(
         F.col("reg_code").alias("t_reg"), F.col("tax_year").alias("t_year"),
         "seg_start", "seg_end", F.col("total").cast("decimal(18,2)").alias("tax_turnover"))
     # Equal facts have one company and year, so what groups them later needs no other exchange.
-    pairs, segs = dealt(pairs, lines, "reg_code", "report_year"), dealt(segs, lines, "t_reg", "t_year")
-    joined = pairs.join(segs, (F.col("reg_code") == F.col("t_reg"))
-                        & (F.col("report_year") == F.col("t_year"))
-                        & (F.col("seg_start") < F.col("hi")) & (F.col("lo") < F.col("seg_end")),
-                        "left")
+    joined = dealt(pairs, lines, "reg_code", "report_year").join(
+        segs, (F.col("reg_code") == F.col("t_reg")) & (F.col("report_year") == F.col("t_year"))
+        & (F.col("seg_start") < F.col("hi")) & (F.col("lo") < F.col("seg_end")), "left")
     # Without tax lines of the company-year there is no segment: greatest and least skip NULLs.
     return joined.select(*FACT_COLUMNS, F.greatest("lo", "seg_start").alias("seen_from"),
                          F.least("hi", "seg_end").alias("seen_to"))

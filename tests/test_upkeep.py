@@ -109,6 +109,21 @@ def test_tasks_that_join_facts_grow_in_number_with_the_lines(spark, small_dir, m
     assert rows(facts) == usual
 
 
+def test_tasks_that_add_up_tax_grow_in_number_with_the_lines(spark, small_dir, monkeypatch):
+    lines, made = LineTables.read(spark, small_dir), []
+    tables = lines.activity, lines.report, lines.tax
+
+    def noted(*args, add_up=snapshots.tax_total_segments):
+        made.append(add_up(*args))
+        return made[-1]
+
+    monkeypatch.setattr(snapshots, "tax_total_segments", noted)
+    monkeypatch.setattr(snapshots, "FEW_LINES", 0)
+    monkeypatch.setattr(snapshots, "LINES_PER_TASK", 200)
+    snapshots.fact_intervals(*tables, RUNS)
+    assert made[0].rdd.getNumPartitions() == sum(x.count() for x in tables) // 200 > 16
+
+
 def test_refresh_costs_are_the_same_over_many_tasks(spark, small_dir, monkeypatch):
     lines = LineTables.read(spark, small_dir)
     usual = sorted(map(tuple, refresh_costs(lines, RUNS).collect()))
