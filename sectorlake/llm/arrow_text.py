@@ -96,7 +96,7 @@ _POWERS: dict[str, np.ndarray] = {}
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
     if len(_POWERS.get("up", ())) < count:
-        size = max(count, SLICE_BYTES + 4096)
+        size = count + count // 4
         base = int(_BASE) | 1
         for name, factor in (("up", base), ("down", pow(base, -1, 1 << 64))):
             steps = np.full(size, factor, dtype=np.uint64)

@@ -29,6 +29,8 @@ from sectorlake.session import new_run_dir, write_text
 
 MAGIC = 0x314B4F5438425453
 BLOCK = 1024
+# Text encoded at once, which bounds the arrays made for it.
+SLICE_BYTES = 1 << 19
 # Ids per word and bits of each, for selectors 1 to 15; selector 0 is the escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
@@ -144,7 +146,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, targ
         name = f"{folder}/tokens-{TaskContext.get().partitionId():06d}.s8b"
         part, count = f"{folder}/.{uuid.uuid4().hex}", 0
         with store.open_output_stream(part) as out:
-            for batch in slices(batches):
+            for batch in slices(batches, max_bytes=SLICE_BYTES):
                 ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
                 doc_ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
                 out.write(segment(doc_ids, np.diff(offsets), ids))

@@ -26,6 +26,8 @@ MARKS = ".,;:!?"
 # (about 250 bytes each); what exceeds them is encoded anew.
 MOST_PIECES = 3_000_000
 MOST_WORDS = 200_000
+# Texts given to the tokenizer at once: what it returns takes far more memory than the ids.
+TEXTS_AT_ONCE = 4096
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,8 +63,11 @@ class WordTokenizer:
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)
+            found += [array("I", x.ids).tobytes() for x in some]
+        return found
 
     def _parts(self, piece: str) -> tuple[str, ...]:
         """A word, and the marks after it, which are never merged with a letter."""

@@ -43,6 +43,22 @@ def test_word_tokenizer_equals_plain(name):
             assert ids[offsets[i]:offsets[i + 1]].tolist() == plain_ids(name, text)
 
 
+def test_tokenizer_gets_few_texts_at_once():
+    encoder, sizes = WordTokenizer(tokenizer_file(FILES[1])), []
+    plain = encoder.plain
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.plain = Noted()
+    text = " ".join(f"w{i}" for i in range(10_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain_ids(FILES[1], text)
+    assert sum(sizes) >= 10_000 and max(sizes) <= 4096
+
+
 def test_packing_places_every_id_once(spark):
     rows = packing.pack_documents(spark, docs(spark), tokenizer_file(FILES[0]), capacity=256).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
