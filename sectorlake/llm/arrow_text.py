@@ -50,10 +50,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(first, last - first)
 
 
-def per_text(texts: pa.Array, measure: Callable[[pa.Array], np.ndarray]) -> pa.Array:
+def per_text(texts: pa.Array, measure: Callable[[pa.Array], np.ndarray],
+             max_bytes: int = SLICE_BYTES) -> pa.Array:
     """Apply ``measure``, which gives a number per text, to slices of bounded size."""
     batch = pa.RecordBatch.from_arrays([texts], ["text"])
-    found = [measure(part.column("text")) for part in slices([batch])]
+    found = [measure(part.column("text")) for part in slices([batch], max_bytes=max_bytes)]
     return pa.array(np.concatenate(found) if found else np.zeros(0))
 
 

@@ -26,6 +26,8 @@ from sectorlake.llm.tokens import with_end, word_tokenizer
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = PIECES + ", sequence_id long, offset long"
+# Text encoded at once: its words and ids take some hundred bytes for each byte.
+SLICE_BYTES = 1 << 19
 
 
 @dataclass
@@ -99,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, size = word_tokenizer(tokenizer_path), 4 * capacity
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
             raw, cuts = memoryview(ids).cast("B"), (4 * offsets).tolist()
             out = [(doc, start - a, min(start + size, b) - start,
@@ -167,7 +169,7 @@ def sequences(docs: DataFrame, placed: DataFrame, tokenizer_path: str, capacity:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer_path)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
             for i, places in enumerate(batch.column("places").to_pylist()):
                 whole = ids[offsets[i]:offsets[i + 1]]

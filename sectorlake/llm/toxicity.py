@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from sectorlake.llm.arrow_text import distinct, mix, per_text, slices, words_of
 
 BITS = 22
+# Text read at once: its features take some hundred bytes for each byte.
+SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,6 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], settings: Settings) -> Mode
     """Fit by FTRL-proximal; an example is its distinct features and its label."""
     s, bias = settings, 1 << BITS
     z, n = np.zeros(bias + 1), np.zeros(bias + 1)
-    examples = [(np.append(x, bias), y) for x, y in examples]
 
     def weights(x: np.ndarray) -> np.ndarray:
         limit = np.where(x == bias, 0.0, s.l1)
@@ -76,15 +77,16 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], settings: Settings) -> Mode
         return -kept / ((s.beta + np.sqrt(n[x])) / s.alpha + s.l2)
 
     for _ in range(s.passes):
-        for x, label in examples:
+        for own, label in examples:
+            x = np.append(own, bias)
             w = weights(x)
             slope = _sigmoid(w.sum()) - label
             grown = n[x] + slope * slope
             z[x] += slope - (np.sqrt(grown) - np.sqrt(n[x])) / s.alpha * w
             n[x] = grown
-    w = weights(np.arange(bias + 1))
-    used = np.flatnonzero(w[:-1])
-    return Model(used, w[used].astype(np.float32), float(w[-1]), len(examples))
+    used = np.flatnonzero((z[:-1] > s.l1) | (z[:-1] < -s.l1))
+    w = weights(np.append(used, bias))
+    return Model(used, w[:-1].astype(np.float32), float(w[-1]), len(examples))
 
 
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame,
@@ -96,7 +98,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame,
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples: list[tuple[int, np.ndarray, int]] = []
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             text, feature = features(batch.column("text"))
             cuts = np.searchsorted(text, np.arange(1, batch.num_rows))
             examples += zip(batch.column("turn").to_pylist(), np.split(feature.astype(np.int32), cuts),
@@ -126,14 +128,15 @@ def score(spark: SparkSession, model: Model, text: Column | str) -> Column:
     """Probability that a text is toxic; a null or empty text has the model's base rate."""
     shared = spark.sparkContext.broadcast(model)
 
-    def measure(texts: pa.Array) -> np.ndarray:
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
         weight = np.zeros(1 << BITS, np.float32)
         weight[shared.value.feature] = shared.value.weight
-        index, feature = features(texts)
-        return _sigmoid(shared.value.bias + np.bincount(index, weight[feature], len(texts)))
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return per_text(texts, measure)
+        def measure(part: pa.Array) -> np.ndarray:
+            index, feature = features(part)
+            return _sigmoid(shared.value.bias + np.bincount(index, weight[feature], len(part)))
+
+        return per_text(texts, measure, SLICE_BYTES)
 
     return toxicity(text)

@@ -233,6 +233,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(spark, docs, labels.limit(0)).bias == 0
 
 
+def test_memory_of_the_toxicity_fit():
+    every = np.random.default_rng(18).permutation(1 << 22).astype(np.int32)
+    examples = [(x, i % 2) for i, x in enumerate(np.split(every, 1 << 10))] * 4
+    tracemalloc.start()
+    model = toxicity.fit_ftrl(examples, toxicity.Settings(passes=1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.examples == 1 << 12 and peak < 150e6
+
+
 def test_language_on_held_out_texts(spark):
     texts = sentences(7, 60, ENGLISH, 12) + sentences(8, 60, GERMAN, 12) + [*ODD, "123 !?", "ЖЩЪ ЪЫЭ"]
     langs = ["en"] * 60 + ["de"] * 60 + [None] * (len(ODD) + 2)
