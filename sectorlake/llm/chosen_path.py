@@ -14,13 +14,14 @@ connect.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlake.llm.arrow_text import distinct, mix, slices, windows, words_of
@@ -54,6 +55,24 @@ class Settings:
             found = 1 - (1 - self.threshold * found) ** self.branches
         return math.ceil(math.log(1 - self.recall) / math.log(1 - found))
 
+    @property
+    def tokens(self) -> int:
+        """Number of tokens sampled from each set."""
+        return self.runs * self.branches * (self.levels + 1)
+
+    @property
+    def least_shared(self) -> int:
+        """Sampled tokens that two sets have in common if they are linked.
+
+        Each is common with a chance equal to the similarity; one linked pair in 100,000 has fewer.
+        """
+        n, p, missed = self.tokens, self.threshold, 0.0
+        for shared in range(n + 1):
+            missed += math.comb(n, shared) * p**shared * (1 - p)**(n - shared)
+            if missed > 1e-5:
+                return shared
+        return n
+
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word n-grams of each text: 32-bit code and text, by text.
@@ -73,9 +92,9 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document with a word: a code of its set, and the sampled tokens."""
-    count = settings.runs * settings.branches * (settings.levels + 1)
-    columns = "row_key long, doc_id long, set_code long, size int, tokens array<int>"
+    """Per document with a word: a code of its set, the sampled tokens, and a byte of each."""
+    count = settings.tokens
+    columns = "row_key long, doc_id long, set_code long, size int, tokens array<int>, sketch binary"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
@@ -89,11 +108,13 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
             sets = np.add.reduceat(mixed, first) ^ mix(sizes.astype(np.uint64))
             lowest = np.stack([np.minimum.reduceat((mixed * seed) >> np.uint64(32), first) for seed in seeds], 1)
             flat = pa.array(lowest.astype(np.uint32).view(np.int32).ravel())
+            sketch = mix(lowest).astype(np.uint8)
             tokens = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, count, dtype=np.int32)), flat)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x).take(pa.array(text[first])) for x in ("row_key", "doc_id")),
-                 pa.array(sets.view(np.int64)), pa.array(sizes.astype(np.int32)), tokens],
-                ["row_key", "doc_id", "set_code", "size", "tokens"])
+                 pa.array(sets.view(np.int64)), pa.array(sizes.astype(np.int32)), tokens,
+                 pa.array([x.tobytes() for x in sketch], pa.binary())],
+                ["row_key", "doc_id", "set_code", "size", "tokens", "sketch"])
 
     return docs.select("row_key", "doc_id", "text").mapInArrow(sign, columns)
 
@@ -107,8 +128,64 @@ def _children(rows: DataFrame, sets: DataFrame, level: int, settings: Settings)
             .withColumn("node", F.xxhash64("parent", "run", "branch", F.get("tokens", at))).drop("tokens", "branch"))
 
 
+def similar_groups(node: np.ndarray, size: np.ndarray, sketch: np.ndarray, settings: Settings) -> np.ndarray:
+    """First position that each set is connected to by pairs of its node that may be linked.
+
+    ``node`` is sorted.  Sets without such a pair keep their own position.
+    """
+    at, step, pairs = np.arange(len(node)), 0, [np.zeros((2, 0), np.int64)]
+    while len(at):
+        step += 1
+        at = at[at + step < len(node)]
+        at = at[node[at] == node[at + step]]
+        low, high = np.minimum(size[at], size[at + step]), np.maximum(size[at], size[at + step])
+        near = at[low >= settings.threshold * high - 1e-3]
+        near = near[(sketch[near] == sketch[near + step]).sum(axis=1) >= settings.least_shared]
+        pairs.append(np.stack([near, near + step]))
+    one, other = np.concatenate(pairs, axis=1)
+    label = np.arange(len(node))
+    while (label[one] != label[other]).any():
+        lowest = np.minimum(label[one], label[other])
+        np.minimum.at(label, one, lowest)
+        np.minimum.at(label, other, lowest)
+        label = label[label]
+    return label
+
+
+def promising(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Part small buckets into groups of sets with similar sizes and samples.
+
+    ``rows`` has node, row_key, members, size and sketch.  Most sets that only share a passage
+    are alone then and left out, before any text is moved; groups that meet again in other
+    buckets are the same there, and so compared once.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is None:
+                table, rest = rest, None
+            else:
+                table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            if not table:
+                continue
+            node = table["node"].to_numpy()
+            if batch is not None:  # the last bucket may go on in the next batch
+                whole = int(np.searchsorted(node, node[-1]))
+                table, rest, node = table.slice(0, whole), table.slice(whole), node[:whole]
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, settings.tokens)
+            group = similar_groups(node, table["size"].to_numpy(), sketch, settings)
+            kept = np.bincount(group, minlength=len(node))[group] > 1
+            row_key = table["row_key"].to_numpy()
+            names = mix(mix(node.view(np.uint64)) + row_key[group].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[kept]) for x in (names, row_key, table["members"].to_numpy())], ["node", "row_key", "members"])
+
+    return (rows.select("node", "row_key", "members", "size", "sketch").repartition("node").sortWithinPartitions("node")
+            .mapInArrow(task, "node long, row_key long, members long"))
+
+
 def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Buckets to compare (node, row_key, members), from sets (row_key, tokens, size)."""
+    """Buckets to compare (node, row_key, members), from sets (row_key, tokens, size, sketch)."""
     def sized(rows: DataFrame, name: str) -> DataFrame:
         """Rows of nodes with two sets or more, with their number."""
         sizes = scratch.table(rows.groupBy("node").agg(F.count("*").alias("members"))
@@ -139,14 +216,9 @@ def leaves(scratch: Scratch, sets: DataFrame, settings: Settings) -> DataFrame:
     every = found[0].select("node", "row_key", "members")
     for rows in found[1:]:
         every = every.union(rows.select("node", "row_key", "members"))
-    # A set whose size is far from that of all others in a small bucket is similar to none there.
-    by_size = Window.partitionBy("node").orderBy("size")
-    least = settings.threshold * F.col("size") - 1e-3
-    few = every.where(F.col("members") <= settings.small).join(sets.select("row_key", "size"), "row_key")
-    near = few.withColumn("below", F.lag("size").over(by_size)).withColumn("above", F.lead("size").over(by_size)).where(
-        (F.col("below") >= least) | (F.col("size") >= settings.threshold * F.col("above") - 1e-3))
-    every = scratch.table(near.select("node", "row_key", "members").union(
-        every.where(F.col("members") > settings.small)), "near")
+    few = every.where(F.col("members") <= settings.small).join(sets.select("row_key", "size", "sketch"), "row_key")
+    every = scratch.table(promising(few, settings).union(
+        every.where(F.col("members") > settings.small).select("node", "row_key", "members")), "near")
     # Buckets with the same members are compared once.
     kinds = every.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("row_key") % (1 << 40)).alias("sum"),
                                       F.sum(F.xxhash64("row_key", F.lit(1)) % (1 << 40)).alias("other"))
@@ -229,9 +301,7 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
             code, text = shingles(batch.column("text"), settings.words)
             offsets = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(code.astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("row_key", "copies", "nodes")), lists],
-                ["row_key", "copies", "nodes", "codes"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), lists], ["row_key", "codes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, rows = None, []
@@ -250,10 +320,9 @@ def compared(docs: DataFrame, buckets: DataFrame, settings: Settings) -> DataFra
         if len(rows) > 1:
             yield _compare(block, rows, settings.threshold)
 
-    kinds = "array<struct<node:bigint,members:bigint>>"
     texts = marked(docs.select("row_key", "text"), buckets, "row_key").where("maybe").drop("maybe")
-    sets = (texts.join(buckets, "row_key")
-            .mapInArrow(codes, f"row_key long, copies long, nodes {kinds}, codes array<int>"))
+    # Codes take less room in the join than texts.
+    sets = texts.mapInArrow(codes, "row_key long, codes array<int>").join(buckets, "row_key")
     parts = F.ceil(F.col("at.members") / settings.small)
     placed = (sets.withColumn("at", F.explode("nodes"))
               .withColumn("side", F.pmod(F.xxhash64("row_key"), parts).cast("int"))
@@ -292,9 +361,10 @@ def classes(scratch: Scratch, rows: DataFrame, settings: Settings) -> DataFrame:
     signed = scratch.table(signatures(rows, settings), "signed")
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row_key")
     sets = scratch.table(signed.groupBy("set_code").agg(
-        F.min(own).alias("label"), F.count("*").alias("copies"), F.min_by("tokens", own).alias("tokens"), F.min("size").alias("size"))
+        F.min(own).alias("label"), F.count("*").alias("copies"), F.min_by("tokens", own).alias("tokens"), F.min("size").alias("size"),
+        F.min_by("sketch", own).alias("sketch"))
         .withColumn("row_key", F.col("label.row_key")), "sets")
-    found = leaves(scratch, sets.select("row_key", "tokens", "size"), settings)
+    found = leaves(scratch, sets.select("row_key", "tokens", "size", "sketch"), settings)
     nodes = found.groupBy("row_key").agg(F.collect_set(F.struct("node", "members")).alias("nodes"))
     buckets = scratch.table(nodes.join(sets.select("row_key", "copies"), "row_key"), "buckets")
     scratch.keep("documents", "signed", "sets", "buckets")

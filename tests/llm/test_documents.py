@@ -84,6 +84,38 @@ def test_near_duplicates_of_rows_without_an_own_id(spark):
         [(None, 3, 3), (5, 3, 3), (5, 3, 3), (3, 3, 3), (None, None, 1), (None, None, 1), (8, 8, 1), (8, 8, 1), (None, None, 0)])
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    moved, compared = [], chosen_path.compared
+    monkeypatch.setattr(chosen_path, "compared", lambda docs, buckets, settings: (
+        moved.extend(r.row_key for r in buckets.collect()) or compared(docs, buckets, settings)))
+    passage, *own = sentences(17, 201, [f"w{i}" for i in range(900)], 60)
+    passage = passage[:60]
+    texts = [f"{passage} {x}" for x in own] + [f"{passage} {own[0]} changed"]
+    found = chosen_path.near_duplicates(spark, frame(spark, texts))
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == linked(texts)
+    assert 2 <= len(moved) < 20
+
+
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_pairs_of_a_bucket_are_found_in_batches_of_any_size(spark, rows):
+    settings = chosen_path.Settings()
+    same, other = bytes(settings.tokens), bytes([1] * settings.tokens)
+    near = bytes(settings.tokens - settings.least_shared).replace(b"\0", b"\2") + bytes(settings.least_shared)
+    far = b"\2" + near[:-1]
+    data = [(1, 1, 5, 10, same), (1, 2, 5, 9, other), (1, 3, 5, 10, near), (1, 4, 5, 7, same),
+            (2, 5, 2, 10, same), (2, 6, 2, 10, far), (3, 7, 2, 8, same), (3, 8, 2, 10, same), (4, 9, 1, 10, same)]
+    table = spark.createDataFrame(data, "node long, row_key long, members long, size int, sketch binary")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    try:
+        found = chosen_path.promising(table.coalesce(1), settings).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted((r.row_key, r.members) for r in found) == [(1, 5), (3, 5), (7, 2), (8, 2)]
+    node = {r.row_key: r.node for r in found}
+    assert node[1] == node[3] != node[7] == node[8]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(0, 40, (600, 6))).astype(int).tolist()
